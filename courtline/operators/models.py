@@ -54,32 +54,30 @@ def home_win_features(game_log: DataFrame) -> DataFrame:
 
 def home_win_model(game_log: DataFrame) -> DataFrame:
     """P(home win) from both teams' recent form, trained per league on every season but its latest and scored
-    on the latest. One distributed logistic regression fits all leagues at once: each league gets its own
-    intercept and coefficients (feature columns interacted with a league indicator), which is the same as
-    separate unregularised fits. The home win-share coefficient is bounded below by 0, so the odds never fall
-    when only the home team's form improves."""
+    on the latest, with Spark ML's distributed logistic regression. The home win-share coefficient is bounded
+    below by 0, so the odds never fall when only the home team's form improves. Only the list of leagues (a
+    handful of codes) reaches the driver; one model is fitted per league."""
     feats = home_win_features(game_log)
     latest = feats.groupBy("league_id").agg(F.max("SEASON_ID").alias("_latest"))
     feats = feats.join(latest, "league_id").withColumn("_train", F.col("SEASON_ID") < F.col("_latest"))
-    leagues = sorted(r["league_id"] for r in feats.select("league_id").distinct().collect())
-    width = 1 + len(FORM_FEATURES)
-    values = [F.lit(1.0), *[F.col(c).cast("double") for c in FORM_FEATURES]]
-    dim = width * len(leagues)
-    slots = [
-        F.when(F.col("league_id") == lg, v).otherwise(0.0).alias(f"_f{k}_{i}")
-        for k, lg in enumerate(leagues) for i, v in enumerate(values)
-    ]
-    data = VectorAssembler(inputCols=[f"_f{k}_{i}" for k in range(len(leagues)) for i in range(width)], outputCol="features").transform(
-        feats.select("*", *slots)
-    ).withColumn("label", F.col("home_won").cast("double"))
-    lower = np.full((1, dim), -np.inf)
-    for k in range(len(leagues)):
-        lower[0, k * width + 1] = 0.0
-    model = LogisticRegression(
-        fitIntercept=False, regParam=0.0, standardization=False, maxIter=200,
-        lowerBoundsOnCoefficients=DenseMatrix(1, dim, lower.ravel().tolist(), isTransposed=True),
-    ).fit(data.where(F.col("_train")))
-    scored = model.transform(data.where(~F.col("_train")))
+    data = VectorAssembler(inputCols=list(FORM_FEATURES), outputCol="features").transform(feats).withColumn(
+        "label", F.col("home_won").cast("double")
+    )
+    lower = [0.0 if c == "home_win_share" else -np.inf for c in FORM_FEATURES]
+    scored = None
+    for league in sorted(r["league_id"] for r in feats.select("league_id").distinct().collect()):
+        train = data.where(F.col("_train") & (F.col("league_id") == league))
+        test = data.where(~F.col("_train") & (F.col("league_id") == league))
+        model = LogisticRegression(
+            regParam=0.0, maxIter=200,
+            lowerBoundsOnCoefficients=DenseMatrix(1, len(lower), lower),
+        ).fit(train)
+        part = model.transform(test)
+        scored = part if scored is None else scored.unionByName(part)
+    if scored is None:
+        return game_log.sparkSession.createDataFrame(
+            [], "league_id string, GAME_ID string, home_team_id bigint, away_team_id bigint, p_home_win double, home_won int"
+        )
     return scored.select(
         "league_id", "GAME_ID", "home_team_id", "away_team_id",
         vector_to_array(F.col("probability"))[1].alias("p_home_win"), F.col("home_won").cast("int").alias("home_won"),

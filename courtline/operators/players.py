@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from courtline.functions.dates import parse_iso_timestamp
 from courtline.operators.latest import latest_rows
+from courtline.functions.shipping import ship_with_jobs
+
+ship_with_jobs(__name__)
 
 LINE_KEY = ("league_id", "season_type", "gameId", "teamId", "personId")
 PLAYER_SEASON_KEY = ("league_id", "season", "season_type", "personId")

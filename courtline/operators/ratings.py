@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from courtline.functions.dates import parse_iso_timestamp
 from courtline.operators.team_games import game_pairs, is_away, is_home, latest_team_games
+from courtline.functions.shipping import ship_with_jobs
+
+ship_with_jobs(__name__)
 
 ELO_START = 1500.0
 ELO_K = 20.0

@@ -54,7 +54,7 @@ def player_similarity(player_box_trad: DataFrame, k: int = NEIGHBOURS, start_cel
     rounds = max(1, math.ceil(math.log2(widest / start_cell)) + 2)
 
     others = points.select(
-        F.col("league_id"), F.col("season").alias("other_season"), F.col("personId").alias("other_personId"),
+        F.col("league_id").alias("o_league_id"), F.col("season").alias("other_season"), F.col("personId").alias("other_personId"),
         *[F.col(f"z_{f}").alias(f"o_z_{f}") for f in FEATURES],
     )
     offsets = F.array(*[F.struct(F.lit(a).alias("d0"), F.lit(b).alias("d1"), F.lit(c).alias("d2")) for a, b, c in _OFFSETS])
@@ -71,11 +71,11 @@ def player_similarity(player_box_trad: DataFrame, k: int = NEIGHBOURS, start_cel
         cands = _cells(others, h, "o_").join(
             queries,
             (F.col("o_c0") == F.col("t0")) & (F.col("o_c1") == F.col("t1")) & (F.col("o_c2") == F.col("t2"))
-            & (others["league_id"] == queries["league_id"]),
+            & (F.col("o_league_id") == F.col("league_id")),
         ).where(F.col("other_personId") != F.col("personId"))
         dist = F.sqrt(sum((F.col(f"z_{f}") - F.col(f"o_z_{f}")) ** 2 for f in FEATURES))
         cands = cands.select(
-            queries["league_id"], "season", "personId", "other_season", "other_personId", dist.alias("distance")
+            "league_id", "season", "personId", "other_season", "other_personId", dist.alias("distance")
         )
         per_query = Window.partitionBy("league_id", "season", "personId")
         ranked = cands.select(

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtline.functions.keys import STORE_KEY
 from courtline.functions.payloads import (
@@ -43,6 +44,16 @@ def dataset_columns(mode: str, grain: str) -> list[str]:
     return [*SCOPE_COLUMNS, *ROW_SCHEMAS[(mode, grain)].fieldNames(), LOAD_DATE]
 
 
+def dataset_schema(mode: str, grain: str) -> T.StructType:
+    """Types of a stored dataset's canonical columns: scope and loadDate as text, the row's fields as sent."""
+    text = T.StringType()
+    return T.StructType(
+        [T.StructField(c, text) for c in SCOPE_COLUMNS]
+        + list(ROW_SCHEMAS[(mode, grain)].fields)
+        + [T.StructField(LOAD_DATE, text)]
+    )
+
+
 def conform_dataset(df: DataFrame, mode: str, grain: str) -> DataFrame:
     """A dataset in its canonical columns: fields the store has not seen yet are added as typed nulls, then the
     canonical order; columns outside it follow."""

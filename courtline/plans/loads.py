@@ -13,7 +13,7 @@ from courtline.functions.payloads import GRAINS, MODES
 from courtline.operators.cleaning import append_with_drift
 from courtline.operators.numbering import PLAYOFFS, REGULAR_SEASON, numbered_game_log
 from courtline.plans.ingest import (
-    conform_dataset, dataset_columns, dataset_name, load_dataset, lookup_responses, new_rows, pending_ids,
+    conform_dataset, dataset_columns, dataset_schema, dataset_name, load_dataset, lookup_responses, new_rows, pending_ids,
     requested_ids, response_outcomes,
 )
 from courtline.sources.csv_io import read_csv, read_keyed_csv, replace_csv, write_csv
@@ -94,7 +94,7 @@ def update_named_target(
 ) -> DataFrame:
     """Add the missing games' rows to the CSV dataset at `target_path` (created if missing) and replace that same
     dataset. The target's key may carry an alias name; a target without any key column is an error."""
-    target = read_keyed_csv(spark, target_path)
+    target = read_keyed_csv(spark, target_path, known_types=dataset_schema(mode, grain))
     target_ids = target.select(F.col(STORE_KEY).cast("string").alias(STORE_KEY)).distinct()
     pending = pending_ids(requested_ids(game_log, league, seasons, segment), target_ids)
     outcomes_path = f"{staging_root}/outcomes"

@@ -53,12 +53,17 @@ def replace_csv(df: DataFrame, path: str, staging_root: str) -> str:
     return path
 
 
-def read_keyed_csv(spark: SparkSession, path: str, key: str = STORE_KEY, aliases: tuple[str, ...] = KEY_ALIASES) -> DataFrame:
+def read_keyed_csv(
+    spark: SparkSession, path: str, key: str = STORE_KEY, aliases: tuple[str, ...] = KEY_ALIASES,
+    known_types: T.StructType | None = None,
+) -> DataFrame:
     """Read a CSV with header whose game key may be named by an alias, keeping the key as text.
 
     Types are inferred once; the key column (resolved by exact name before typing, so zeros are never lost)
-    is forced to text and the file is read again with the patched schema. A missing file reads as no rows with
-    the single column gameId. A file without any key column is an error."""
+    is forced to text and the file is read again with the patched schema. Columns named in `known_types` (the
+    dataset's own schema, when known) take those types instead of inferred ones, so text such as league '00'
+    keeps its zeros. A missing file reads as no rows with the single column gameId. A file without any key
+    column is an error."""
     try:
         inferred = spark.read.options(**CSV_OPTIONS).options(inferSchema="true", preferDate="false").csv(path)
     except AnalysisException as err:
@@ -68,7 +73,11 @@ def read_keyed_csv(spark: SparkSession, path: str, key: str = STORE_KEY, aliases
     source = key_column_name(inferred.columns, key, aliases)
     if source is None:
         raise ValueError(f"no game key column in {path}: expected one of {(key, *aliases)}")
-    patched = T.StructType([T.StructField(f.name, _stored_type(f, source)) for f in inferred.schema.fields])
+    known = {f.name: f.dataType for f in known_types.fields} if known_types is not None else {}
+    patched = T.StructType(
+        [T.StructField(f.name, known.get(key if f.name == source else f.name) or _stored_type(f, source))
+         for f in inferred.schema.fields]
+    )
     typed = spark.read.options(**CSV_OPTIONS).schema(patched).csv(path)
     return typed.toDF(*[key if c == source else c for c in typed.columns])
 

@@ -44,7 +44,7 @@ def current_games(spark: SparkSession, store_dir: str, schema: T.StructType) ->
 
 
 def _game_log_stream(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_trigger: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).option("recursiveFileLookup", "true").parquet(landing_dir)
 
 
 def run_game_store_stream(

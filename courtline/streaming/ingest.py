@@ -42,7 +42,7 @@ def run_ingest_stream(
     """Consume every landed response file available now, batch by batch, then stop. Rerunning with the same
     checkpoint continues where the last run stopped."""
     stream = (
-        spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir)
+        spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).option("recursiveFileLookup", "true").parquet(landing_dir)
     )
     query = (
         stream.writeStream.foreachBatch(lambda batch, _id: load_batch(batch, requested, store, mode, grain))

@@ -43,7 +43,7 @@ def run_monitor_stream(spark: SparkSession, landing_dir: str, out_dir: str, chec
         batch_counts(batch).write.mode("overwrite").parquet(f"{out_dir}/partials/batch_{batch_id:012d}")
 
     query = (
-        spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir)
+        spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).option("recursiveFileLookup", "true").parquet(landing_dir)
         .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
