@@ -10,6 +10,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtline.functions.dates import parse_iso_timestamp
 from courtline.operators.latest import latest_rows
@@ -111,13 +112,13 @@ def player_game_highs(player_box: DataFrame, game_log: DataFrame, top: int = 3)
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def clean_display_name(names: pd.Series) -> pd.Series:
     """White space trimmed at both ends and collapsed inside, accents composed (NFC)."""
     return names.str.split().str.join(" ").str.normalize("NFC")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def name_match_key(names: pd.Series) -> pd.Series:
     """Case-folded, composed form of a cleaned name: equal for names that differ only in case or accent form."""
     return names.str.casefold().str.normalize("NFC")

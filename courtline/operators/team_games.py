@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.dates import parse_iso_timestamp
+from courtline.functions.reference_sql import GAME_LOG_COLUMNS, LATEST_TEAM_GAMES, TEAM_GAMES_WITH_OPPONENT, iso_timestamp
 from courtline.operators.latest import latest_rows
 
 GAME_KEY = ("league_id", "season_type", "GAME_ID")
@@ -244,3 +245,113 @@ def season_game_count(game_log: DataFrame) -> DataFrame:
         .groupBy(*TEAM_SEASON_KEY)
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("GAME_ID").alias("games"))
     )
+
+
+# DuckDB reference SQL over the landed tables (views named after them), used by the tests.
+
+TEAM_SEASON_RECORDS_SQL = f"""
+WITH g AS ({TEAM_GAMES_WITH_OPPONENT})
+SELECT league_id, season_type, SEASON_ID, TEAM_ID, count(*) AS games,
+       count(*) FILTER (WHERE WL = 'W') AS wins, count(*) FILTER (WHERE WL = 'L') AS losses,
+       CASE WHEN count(*) FILTER (WHERE WL IN ('W', 'L')) > 0
+            THEN (count(*) FILTER (WHERE WL = 'W'))::DOUBLE / count(*) FILTER (WHERE WL IN ('W', 'L')) END AS win_pct,
+       avg(PTS) AS pts_for, avg(opp_PTS) FILTER (WHERE opp_TEAM_ID IS NOT NULL) AS pts_against,
+       count(*) FILTER (WHERE WL = 'W' AND home) AS home_wins, count(*) FILTER (WHERE WL = 'W' AND away) AS away_wins
+FROM g GROUP BY ALL
+"""
+
+HEAD_TO_HEAD_SQL = f"""
+WITH tg AS ({LATEST_TEAM_GAMES}),
+two AS (SELECT league_id, season_type, GAME_ID FROM tg GROUP BY ALL HAVING count(*) = 2),
+p AS (SELECT a.league_id, a.season_type, a.SEASON_ID, a.TEAM_ID AS team_a, b.TEAM_ID AS team_b,
+             a.WL AS a_wl, b.WL AS b_wl, coalesce(a.PTS, 0) - coalesce(b.PTS, 0) AS diff
+      FROM tg a JOIN two USING (league_id, season_type, GAME_ID)
+      JOIN tg b ON a.league_id = b.league_id AND a.season_type = b.season_type AND a.GAME_ID = b.GAME_ID
+               AND a.TEAM_ID < b.TEAM_ID)
+SELECT league_id, season_type, SEASON_ID, team_a, team_b, count(*) AS games,
+       count(*) FILTER (WHERE a_wl = 'W') AS a_wins, count(*) FILTER (WHERE b_wl = 'W') AS b_wins,
+       sum(diff)::BIGINT AS margin
+FROM p GROUP BY ALL
+"""
+
+REST_DAYS_SQL = f"""
+WITH tg AS (SELECT *, CAST({iso_timestamp('GAME_DATE')} AS DATE) AS gd FROM ({LATEST_TEAM_GAMES}))
+SELECT league_id, season_type, SEASON_ID, TEAM_ID, GAME_ID, gd AS game_date,
+       (gd - lag(gd) OVER w - 1)::BIGINT AS rest_days, (gd - lag(gd) OVER w - 1) = 0 AS back_to_back
+FROM tg WHERE gd IS NOT NULL
+WINDOW w AS (PARTITION BY league_id, season_type, SEASON_ID, TEAM_ID ORDER BY gd, GAME_ID)
+"""
+
+ROLLING_TEAM_FORM_SQL = f"""
+WITH tg AS (SELECT *, {iso_timestamp('GAME_DATE')} AS d FROM ({LATEST_TEAM_GAMES}))
+SELECT league_id, season_type, SEASON_ID, TEAM_ID, GAME_ID, count(*) OVER w AS games_in_frame,
+       avg(PTS) OVER w AS avg_pts, avg(PLUS_MINUS) OVER w AS avg_margin,
+       sum(CASE WHEN WL = 'W' THEN 1 ELSE 0 END) OVER w::BIGINT AS wins_last10
+FROM tg
+WINDOW w AS (PARTITION BY league_id, season_type, SEASON_ID, TEAM_ID ORDER BY d ASC NULLS LAST, GAME_ID
+             ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+"""
+
+STRENGTH_OF_SCHEDULE_SQL = f"""
+WITH g AS ({TEAM_GAMES_WITH_OPPONENT}),
+r AS ({TEAM_SEASON_RECORDS_SQL})
+SELECT g.league_id, g.season_type, g.SEASON_ID, g.TEAM_ID,
+       count(g.opp_TEAM_ID) AS opp_games, avg(r.win_pct) FILTER (WHERE g.opp_TEAM_ID IS NOT NULL) AS sos
+FROM g LEFT JOIN r ON r.league_id = g.league_id AND r.season_type = g.season_type AND r.SEASON_ID = g.SEASON_ID
+                  AND r.TEAM_ID = g.opp_TEAM_ID
+GROUP BY ALL
+"""
+
+SCORING_BREAKDOWN_SQL = f"""
+WITH s AS (SELECT league_id, season_type, SEASON_ID, TEAM_ID, sum(coalesce(PTS, 0))::BIGINT AS pts,
+                  sum(2 * (coalesce(FGM, 0) - coalesce(FG3M, 0)))::BIGINT AS from_two,
+                  sum(3 * coalesce(FG3M, 0))::BIGINT AS from_three, sum(coalesce(FTM, 0))::BIGINT AS from_ft
+           FROM ({LATEST_TEAM_GAMES}) GROUP BY ALL)
+SELECT *, CASE WHEN pts <> 0 THEN from_two / pts END AS share_two,
+       CASE WHEN pts <> 0 THEN from_three / pts END AS share_three,
+       CASE WHEN pts <> 0 THEN from_ft / pts END AS share_ft
+FROM s
+"""
+
+GAME_PAIRING_CHECK_SQL = f"""
+WITH s AS (SELECT league_id, season_type, GAME_ID, count(*) AS teams,
+                  count(*) FILTER (WHERE WL = 'W') AS wins, count(*) FILTER (WHERE WL = 'L') AS losses,
+                  max(PTS) FILTER (WHERE WL = 'W') AS wp, max(PTS) FILTER (WHERE WL = 'L') AS lp,
+                  count(*) FILTER (WHERE contains(MATCHUP, ' vs. ')) AS homes
+           FROM ({LATEST_TEAM_GAMES}) GROUP BY ALL),
+i AS (SELECT *, CASE WHEN teams <> 2 THEN 'team_count' WHEN wins <> 1 OR losses <> 1 THEN 'result'
+                     WHEN NOT coalesce(wp > lp, false) THEN 'points' WHEN homes <> 1 THEN 'home_away' END AS issue
+      FROM s)
+SELECT league_id, season_type, GAME_ID, teams, wins, losses, issue FROM i WHERE issue IS NOT NULL
+"""
+
+DUPLICATE_LANDINGS_SQL = f"""
+SELECT league_id, season_type, GAME_ID, TEAM_ID, count(*) AS copies, min(landed_at) AS first_landed,
+       max(landed_at) AS last_landed,
+       count(DISTINCT row({", ".join(c for c in GAME_LOG_COLUMNS if c != "landed_at")})) > 1 AS differ
+FROM game_log WHERE GAME_ID IS NOT NULL AND TEAM_ID IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+LATE_LANDINGS_SQL = f"""
+WITH r AS (SELECT league_id, season_type, GAME_ID, TEAM_ID, {iso_timestamp('GAME_DATE')} AS game_date, landed_at
+           FROM game_log)
+SELECT *, floor(date_diff('second', game_date, landed_at) / 86400)::BIGINT AS days_late
+FROM r WHERE game_date IS NOT NULL AND date_diff('second', game_date, landed_at) > 30 * 86400
+"""
+
+SEASON_GAME_COUNT_SQL = """
+SELECT league_id, season_type, SEASON_ID, TEAM_ID, count(*) AS "rows", count(DISTINCT GAME_ID) AS games
+FROM game_log WHERE TEAM_ID IS NOT NULL AND SEASON_ID IS NOT NULL GROUP BY ALL
+"""
+
+STANDINGS_SQL = f"""
+WITH r AS (SELECT * FROM ({TEAM_SEASON_RECORDS_SQL}) WHERE season_type = 'Regular Season'),
+j AS (SELECT r.*, t.conference, t.abbreviation FROM r JOIN teams t ON t.team_id = r.TEAM_ID),
+k AS (SELECT *, rank() OVER (PARTITION BY league_id, SEASON_ID, conference ORDER BY win_pct DESC NULLS LAST) AS rnk FROM j),
+l AS (SELECT league_id, SEASON_ID, conference, arg_min(wins, (-wins, losses)) AS lw, arg_min(losses, (-wins, losses)) AS ll
+      FROM k WHERE rnk = 1 GROUP BY ALL)
+SELECT k.league_id, k.SEASON_ID, k.conference, k.TEAM_ID, k.abbreviation, k.wins, k.losses, k.win_pct,
+       k.rnk::BIGINT AS rank, ((l.lw - k.wins) + (k.losses - l.ll)) / 2.0 AS games_behind
+FROM k JOIN l USING (league_id, SEASON_ID, conference)
+"""
