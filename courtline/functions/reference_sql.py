@@ -52,3 +52,32 @@ FROM tg t JOIN cnt c USING (league_id, season_type, GAME_ID)
 LEFT JOIN tg o ON c.game_rows = 2 AND o.league_id = t.league_id AND o.season_type = t.season_type
               AND o.GAME_ID = t.GAME_ID AND o.TEAM_ID <> t.TEAM_ID
 """
+
+
+def _store_columns(mode: str, grain: str, without: tuple[str, ...] = ()) -> tuple[str, ...]:
+    from courtline.functions.payloads import ROW_SCHEMAS, SCOPE_COLUMNS
+
+    fields = [f for f in ROW_SCHEMAS[(mode, grain)].fieldNames() if f not in without]
+    return (*SCOPE_COLUMNS, *fields, "loadDate")
+
+
+# Columns of the four stored tables as landed; the traditional player store predates plusMinusPoints.
+STORE_COLUMNS = {
+    "player_box_trad": _store_columns("trad", "player", without=("plusMinusPoints",)),
+    "player_box_adv": _store_columns("adv", "player"),
+    "team_box_trad": _store_columns("trad", "team"),
+    "team_box_adv": _store_columns("adv", "team"),
+}
+
+PLAYER_LINE_KEY = ("league_id", "season_type", "gameId", "teamId", "personId")
+TEAM_LINE_KEY = ("league_id", "season_type", "gameId", "teamId")
+
+LATEST_PLAYER_LINES = latest_by("player_box_trad", PLAYER_LINE_KEY, ("loadDate",), STORE_COLUMNS["player_box_trad"])
+LATEST_TEAM_TRAD_LINES = latest_by("team_box_trad", TEAM_LINE_KEY, ("loadDate",), STORE_COLUMNS["team_box_trad"])
+LATEST_TEAM_ADV_LINES = latest_by("team_box_adv", TEAM_LINE_KEY, ("loadDate",), STORE_COLUMNS["team_box_adv"])
+
+PLAYED = "(minutes IS NOT NULL AND trim(minutes) <> '' AND trim(minutes) <> '0:00')"
+CLOCK_SECONDS = (
+    "CASE WHEN regexp_full_match(trim(minutes), '[0-9]+:[0-9]{1,2}') "
+    "THEN split_part(trim(minutes), ':', 1)::BIGINT * 60 + split_part(trim(minutes), ':', 2)::BIGINT END"
+)

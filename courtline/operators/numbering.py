@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.dates import parse_iso_timestamp
+from courtline.functions.reference_sql import GAME_LOG_COLUMNS, iso_timestamp
 from courtline.functions.seasons import expand_season_spec
-from courtline.operators.cleaning import lead_columns
+from courtline.operators.cleaning import LEAD_COLUMNS, lead_columns
 
 REGULAR_SEASON = "Regular Season"
 PLAYOFFS = "Playoffs"
@@ -125,3 +126,44 @@ def first_seen_ids(game_log: DataFrame, league: str, spec: str, segment: str) ->
     firsts = first_seen_order(scoped)
     return global_position(firsts, [F.col("first_key"), F.col("GAME_ID")]).select("GAME_ID", "position")
 
+
+
+# DuckDB reference SQL over the landed tables (views named after them), used by the tests.
+
+_LEAD_ORDER = ", ".join(
+    ["SEASON_ID", "TEAM_ID", "TEAM_ABBREVIATION", "TEAM_NAME", "GAME_ID", "GAME_DATE", "MATCHUP", "WL", "PTS"]
+    + [c for c in GAME_LOG_COLUMNS if c not in LEAD_COLUMNS]
+)
+
+
+def _numbered_sql(seasons: str, segment: str, offset: int) -> str:
+    typed = ", ".join(
+        [f"{iso_timestamp('GAME_DATE')} AS GAME_DATE" if c == "GAME_DATE" else c for c in _LEAD_ORDER.split(", ")]
+    )
+    return f"""
+WITH g AS (SELECT {typed} FROM game_log WHERE league_id = '00' AND season_type = '{segment}' AND season IN ({seasons}))
+SELECT *, CASE WHEN TEAM_ID IS NOT NULL AND SEASON_ID IS NOT NULL THEN {offset} + row_number() OVER w END::BIGINT AS GAME_NUMBER,
+       CASE WHEN TEAM_ID IS NOT NULL AND SEASON_ID IS NOT NULL
+            THEN {offset} + count(*) OVER (PARTITION BY league_id, season_type, TEAM_ID, SEASON_ID) + 1 - row_number() OVER w END::BIGINT
+            AS GAME_NUMBER_REV
+FROM g WINDOW w AS (PARTITION BY league_id, season_type, TEAM_ID, SEASON_ID ORDER BY GAME_DATE ASC NULLS LAST, GAME_ID, landed_at)
+"""
+
+
+NUMBERED_GAME_LOG_SQL = _numbered_sql("'2021-22', '2022-23', '2023-24'", "Regular Season", 0)
+NUMBERED_PLAYOFF_LOG_SQL = _numbered_sql("'2021-22', '2022-23', '2023-24'", "Playoffs", PLAYOFF_NUMBER_OFFSET)
+
+SCAN_GAMES_SQL = f"""
+SELECT {", ".join(f"{iso_timestamp('GAME_DATE')} AS GAME_DATE" if c == "GAME_DATE" else c for c in _LEAD_ORDER.split(", "))}
+FROM game_log WHERE league_id = '00' AND season_type = 'Playoffs' AND season IN ('2023-24', '2024-25', '2025-26')
+"""
+
+FIRST_SEEN_IDS_SQL = f"""
+WITH g AS (SELECT GAME_ID, min((TEAM_ID IS NULL, TEAM_ID, SEASON_ID IS NULL, SEASON_ID,
+                                {iso_timestamp('GAME_DATE')} IS NULL, {iso_timestamp('GAME_DATE')}, GAME_ID)) AS k
+           FROM game_log WHERE league_id = '00' AND season_type = 'Regular Season'
+             AND season IN ('2021-22', '2022-23', '2023-24') AND GAME_ID IS NOT NULL GROUP BY GAME_ID)
+SELECT GAME_ID, row_number() OVER (ORDER BY k, GAME_ID)::BIGINT AS position FROM g
+"""
+
+LEAD_COLUMNS_SQL = f"SELECT {_LEAD_ORDER} FROM game_log"

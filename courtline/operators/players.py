@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline.functions.dates import parse_iso_timestamp
+from courtline.functions.reference_sql import CLOCK_SECONDS, LATEST_PLAYER_LINES, PLAYED, iso_timestamp
 from courtline.operators.latest import latest_rows
 from courtline.functions.shipping import ship_with_jobs
 
@@ -150,3 +151,50 @@ def store_key_conflicts(player_box: DataFrame) -> DataFrame:
         )
         .where(F.col("versions") > 1)
     )
+
+
+# DuckDB reference SQL over the landed tables (views named after them), used by the tests.
+
+PLAYER_SEASON_TOTALS_SQL = f"""
+WITH l AS (SELECT * FROM ({LATEST_PLAYER_LINES}) WHERE personId <> 0 AND {PLAYED}),
+s AS (SELECT league_id, season, season_type, personId, count(*) AS games,
+             sum(coalesce(points, 0))::BIGINT AS points, sum(coalesce(reboundsTotal, 0))::BIGINT AS rebounds,
+             sum(coalesce(assists, 0))::BIGINT AS assists, coalesce(sum({CLOCK_SECONDS}), 0) / 60.0 AS minutes,
+             count(DISTINCT teamId) AS teams
+      FROM l GROUP BY ALL)
+SELECT league_id, season, season_type, personId, games, points, rebounds, assists,
+       points / games AS ppg, rebounds / games AS rpg, assists / games AS apg, minutes, teams
+FROM s
+"""
+
+PLAYER_CAREER_SQL = f"""
+WITH s AS (SELECT * FROM ({PLAYER_SEASON_TOTALS_SQL}) WHERE season_type = 'Regular Season')
+SELECT league_id, personId, count(*) AS seasons, min(season) AS first_season, max(season) AS last_season,
+       sum(games)::BIGINT AS games, sum(points)::BIGINT AS points, sum(points) / sum(games) AS ppg,
+       arg_min(season, (-ppg, season)) AS best_season
+FROM s GROUP BY ALL
+"""
+
+TOP_SCORERS_SQL = f"""
+WITH s AS (SELECT * FROM ({PLAYER_SEASON_TOTALS_SQL}) WHERE season_type = 'Regular Season' AND games >= 20),
+r AS (SELECT *, rank() OVER (PARTITION BY league_id, season ORDER BY ppg DESC) AS rnk FROM s)
+SELECT r.league_id, r.season, r.rnk::BIGINT AS rank, r.personId, trim(p.display_name) AS display_name, r.games, r.ppg
+FROM r LEFT JOIN players p ON p.person_id = r.personId WHERE r.rnk <= 10
+"""
+
+PLAYER_GAME_HIGHS_SQL = f"""
+WITH l AS (SELECT * FROM ({LATEST_PLAYER_LINES}) WHERE personId <> 0 AND {PLAYED}),
+r AS (SELECT *, row_number() OVER (PARTITION BY league_id, season, season_type, personId
+                                   ORDER BY points DESC NULLS LAST, gameId) AS rnk FROM l),
+d AS (SELECT league_id, GAME_ID AS gameId, min({iso_timestamp('GAME_DATE')}) AS game_date
+      FROM game_log WHERE GAME_ID IS NOT NULL GROUP BY ALL)
+SELECT r.league_id, r.season, r.season_type, r.personId, r.rnk::BIGINT AS rank, r.gameId, r.points, d.game_date
+FROM r LEFT JOIN d ON d.league_id = r.league_id AND d.gameId = r.gameId WHERE r.rnk <= 3
+"""
+
+STORE_KEY_CONFLICTS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM player_box_trad WHERE personId <> 0)
+SELECT league_id, season_type, gameId, teamId, personId, count(*) AS versions, count(DISTINCT loadDate) AS load_dates,
+       count(DISTINCT coalesce(points::VARCHAR, '<null>')) = 1 AS same_points
+FROM d GROUP BY ALL HAVING count(*) > 1
+"""

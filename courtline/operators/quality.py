@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from courtline.functions.keys import STORE_KEY
 from courtline.functions.payloads import ROW_SCHEMAS, SCOPE_COLUMNS, USABLE, with_parsed
+from courtline.functions.reference_sql import (
+    LATEST_TEAM_GAMES, LATEST_TEAM_TRAD_LINES, STORE_COLUMNS, latest_by,
+)
 from courtline.operators.latest import latest_rows
 from courtline.operators.team_games import latest_team_games
 
@@ -215,3 +218,78 @@ def _rows_missing_from(left: DataFrame, right: DataFrame) -> DataFrame:
     r = right.select(F.col("_gid").alias("_rgid"), F.col("_row").alias("_rrow"))
     cond = (left["_gid"] == r["_rgid"]) & left["_row"].eqNullSafe(r["_rrow"])
     return left.join(r, cond, "left_anti").select("_gid")
+
+
+# DuckDB reference SQL over the landed tables (views named after them), used by the tests.
+
+BOX_LOG_POINTS_CHECK_SQL = f"""
+WITH l AS (SELECT league_id, season_type, GAME_ID AS gameId, TEAM_ID AS teamId, PTS AS log_pts FROM ({LATEST_TEAM_GAMES})),
+b AS (SELECT league_id, season_type, gameId, teamId, points AS box_pts FROM ({LATEST_TEAM_TRAD_LINES}))
+SELECT league_id, season_type, gameId, teamId, log_pts, box_pts FROM l JOIN b USING (league_id, season_type, gameId, teamId)
+WHERE log_pts IS DISTINCT FROM box_pts OR log_pts IS NULL OR box_pts IS NULL
+"""
+
+PLAYER_TEAM_SUM_CHECK_SQL = f"""
+WITH p AS (SELECT league_id, season_type, gameId, teamId, sum(points)::BIGINT AS player_points,
+                  sum(reboundsTotal)::BIGINT AS player_rebounds, sum(assists)::BIGINT AS player_assists
+           FROM (SELECT DISTINCT * FROM player_box_trad) GROUP BY ALL),
+t AS (SELECT league_id, season_type, gameId, teamId, points AS team_points, reboundsTotal AS team_rebounds,
+             assists AS team_assists FROM ({LATEST_TEAM_TRAD_LINES}))
+SELECT * FROM p JOIN t USING (league_id, season_type, gameId, teamId)
+WHERE player_points IS DISTINCT FROM team_points OR player_rebounds IS DISTINCT FROM team_rebounds
+   OR player_assists IS DISTINCT FROM team_assists
+"""
+
+UNMATCHED_PLAYER_LINES_SQL = """
+SELECT source, league_id, season, season_type, count(*) AS lines, count(*) FILTER (WHERE personId = 0) AS unmatched,
+       (count(*) FILTER (WHERE personId = 0)) / count(*) AS share
+FROM (SELECT 'player_box_trad' AS source, league_id, season, season_type, personId FROM player_box_trad
+      UNION ALL SELECT 'player_box_adv', league_id, season, season_type, personId FROM player_box_adv)
+GROUP BY ALL
+"""
+
+STORE_COVERAGE_SQL = """
+WITH req AS (SELECT DISTINCT league_id, season, season_type, GAME_ID AS gameId FROM game_log WHERE GAME_ID IS NOT NULL),
+st AS (SELECT DISTINCT 'player_box_trad' AS source, league_id, season, season_type, gameId FROM player_box_trad
+       UNION SELECT DISTINCT 'player_box_adv', league_id, season, season_type, gameId FROM player_box_adv
+       UNION SELECT DISTINCT 'team_box_trad', league_id, season, season_type, gameId FROM team_box_trad
+       UNION SELECT DISTINCT 'team_box_adv', league_id, season, season_type, gameId FROM team_box_adv),
+src AS (SELECT * FROM (VALUES ('player_box_trad'), ('player_box_adv'), ('team_box_trad'), ('team_box_adv')) v(source)),
+scopes AS (SELECT source, league_id, season, season_type, count(*) AS requested
+           FROM src, req GROUP BY ALL),
+stored AS (SELECT s.source, r.league_id, r.season, r.season_type, count(*) AS stored
+           FROM req r JOIN st s USING (league_id, season, season_type, gameId) GROUP BY ALL),
+extra AS (SELECT s.source, s.league_id, s.season, s.season_type, count(*) AS extra
+          FROM st s ANTI JOIN req r USING (league_id, season, season_type, gameId) GROUP BY ALL)
+SELECT source, league_id, season, season_type, requested, coalesce(stored, 0) AS stored,
+       requested - coalesce(stored, 0) AS missing, coalesce(stored, 0) / requested AS share, coalesce(extra, 0) AS extra
+FROM scopes LEFT JOIN stored USING (source, league_id, season, season_type)
+LEFT JOIN extra USING (source, league_id, season, season_type)
+"""
+
+DISTINCT_GAME_IDS_SQL = """
+SELECT DISTINCT 'game_log' AS source, GAME_ID AS gameId FROM game_log WHERE GAME_ID IS NOT NULL
+UNION SELECT DISTINCT 'player_box_trad', gameId FROM player_box_trad WHERE gameId IS NOT NULL
+UNION SELECT DISTINCT 'player_box_adv', gameId FROM player_box_adv WHERE gameId IS NOT NULL
+UNION SELECT DISTINCT 'team_box_trad', gameId FROM team_box_trad WHERE gameId IS NOT NULL
+UNION SELECT DISTINCT 'team_box_adv', gameId FROM team_box_adv WHERE gameId IS NOT NULL
+"""
+
+BOX_LINE_OUTLIERS_SQL = f"""
+WITH l AS (SELECT * FROM ({LATEST_TEAM_TRAD_LINES}) WHERE points IS NOT NULL),
+s AS (SELECT *, count(*) OVER g AS n, avg(points) OVER g AS mean_points, stddev_pop(points) OVER g AS sd FROM l
+      WINDOW g AS (PARTITION BY league_id, season, season_type, teamId))
+SELECT league_id, season, season_type, teamId, gameId, points, mean_points, (points - mean_points) / sd AS z
+FROM s WHERE n >= 10 AND sd > 0 AND abs(points - mean_points) > 3 * sd
+"""
+
+UNION_TEAM_BOX_MODES_SQL = f"""
+WITH t AS ({latest_by("(SELECT DISTINCT * FROM team_box_trad)", ("gameId", "teamId"), ("loadDate",), STORE_COLUMNS["team_box_trad"])}),
+a AS ({latest_by("(SELECT DISTINCT * FROM team_box_adv)", ("gameId", "teamId"), ("loadDate",), STORE_COLUMNS["team_box_adv"])})
+SELECT coalesce(t.gameId, a.gameId) AS gameId, coalesce(t.teamId, a.teamId) AS teamId,
+       CASE WHEN t.gameId IS NOT NULL THEN t.league_id ELSE a.league_id END AS league_id,
+       CASE WHEN t.gameId IS NOT NULL THEN t.season ELSE a.season END AS season,
+       CASE WHEN t.gameId IS NOT NULL THEN t.season_type ELSE a.season_type END AS season_type,
+       t.points, t.fieldGoalsAttempted, a.possessions, a.offensiveRating, a.defensiveRating, a.pace
+FROM t FULL JOIN a ON t.gameId = a.gameId AND t.teamId = a.teamId
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.dates import parse_iso_timestamp, soft_parse_dates
 from courtline.functions.keys import normalize_key
+from courtline.functions.reference_sql import iso_timestamp
 from courtline.functions.seasons import expand_season_spec
 from courtline.operators import boxscores, models, players, quality, ratings, sketches, similarity, team_games
 from courtline.operators.cleaning import clean_for_bi, drop_exact_duplicates, lead_columns, union_by_name
@@ -326,3 +327,30 @@ def export_boxscores_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_csv(cleaned, path)
     return read_csv(spark, path, cleaned.schema)
 
+
+
+# DuckDB reference SQL over the landed tables (views named after them), used by the tests.
+
+GAME_DATE_PARSING_SQL = f"""
+SELECT GAME_DATE, {iso_timestamp('GAME_DATE')} AS parsed, count(*) AS "rows" FROM game_log GROUP BY GAME_DATE
+"""
+
+NORMALIZE_KEY_SQL = "SELECT * RENAME (GAME_ID AS gameId) FROM game_log"
+
+UNION_SEASONS_SQL = """
+SELECT * FROM game_log WHERE league_id = '00' AND season_type = 'Regular Season' AND season IN ('2019-20', '2020-21', '2021-22')
+"""
+
+DROP_EXACT_DUPLICATES_SQL = "SELECT DISTINCT * FROM team_box_trad"
+
+LOOKUP_BOXSCORES_SQL = """
+WITH req AS (SELECT DISTINCT GAME_ID AS gameId FROM game_log WHERE GAME_ID IS NOT NULL AND league_id = '00'
+             AND season = '2024-25' AND season_type = 'Regular Season'),
+pending AS (SELECT gameId FROM req WHERE gameId NOT IN (SELECT gameId FROM player_box_adv))
+SELECT * FROM box_payloads WHERE mode = 'adv' AND request_id IN (SELECT gameId FROM pending)
+"""
+
+HEAVY_POLLED_GAMES_SQL = """
+SELECT request_id, count(*) AS responses, count(*) / (SELECT count(*) FROM box_payloads) AS share
+FROM box_payloads GROUP BY request_id HAVING count(*) >= 0.01 * (SELECT count(*) FROM box_payloads)
+"""
