@@ -2,7 +2,8 @@
 
 Exports are folders of part files with a header, written unpartitioned so that the header survives even with no
 rows. Values round-trip exactly: quotes are doubled (not backslash-escaped), leading and trailing spaces are
-kept, null is an empty field while empty text is written as "" and timestamps use one fixed format."""
+kept, null is an empty field while empty text is written as a quoted empty string, and timestamps use one
+fixed format."""
 
 from __future__ import annotations
 
@@ -23,7 +24,6 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT,
     "dateFormat": "yyyy-MM-dd",
@@ -31,6 +31,11 @@ CSV_OPTIONS = {
 }
 
 
+# Reading: an unquoted empty field is null, a quoted empty field ("") is empty text. The parser reports the
+# former as the null marker, which no real value equals.
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Replace the CSV dataset at `path` with `df`. The caller must not be reading `path` in the same plan."""
     out = df.coalesce(1) if single_file else df
@@ -40,7 +45,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export back with its known schema; the header must name the same columns."""
-    return spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false").schema(schema).csv(path)
+    return spark.read.options(**READ_OPTIONS).option("enforceSchema", "false").schema(schema).csv(path)
 
 
 def replace_csv(df: DataFrame, path: str, staging_root: str) -> str:
@@ -48,7 +53,7 @@ def replace_csv(df: DataFrame, path: str, staging_root: str) -> str:
     target from the staged copy, so the plan never deletes its own input."""
     staging = f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex}"
     write_csv(df, staging)
-    staged = df.sparkSession.read.options(**CSV_OPTIONS).schema(df.schema).csv(staging)
+    staged = df.sparkSession.read.options(**READ_OPTIONS).schema(df.schema).csv(staging)
     write_csv(staged, path)
     return path
 
@@ -65,7 +70,7 @@ def read_keyed_csv(
     keeps its zeros. A missing file reads as no rows with the single column gameId. A file without any key
     column is an error."""
     try:
-        inferred = spark.read.options(**CSV_OPTIONS).options(inferSchema="true", preferDate="false").csv(path)
+        inferred = spark.read.options(**READ_OPTIONS).options(inferSchema="true", preferDate="false").csv(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], T.StructType([T.StructField(key, T.StringType())]))
@@ -78,7 +83,7 @@ def read_keyed_csv(
         [T.StructField(f.name, known.get(key if f.name == source else f.name) or _stored_type(f, source))
          for f in inferred.schema.fields]
     )
-    typed = spark.read.options(**CSV_OPTIONS).schema(patched).csv(path)
+    typed = spark.read.options(**READ_OPTIONS).schema(patched).csv(path)
     return typed.toDF(*[key if c == source else c for c in typed.columns])
 
 
