@@ -18,7 +18,11 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()
     best = F.max(
         F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)], F.struct(*cols).alias("_row"))
     ).alias("_best")
-    return df.groupBy(*keys).agg(best).select("_best._row.*")
+    # Key columns come from the grouping itself, not from the struct, so the result stays known to be
+    # partitioned by the key and later steps on the same key (or a superset) need no new shuffle.
+    return df.groupBy(*keys).agg(best).select(
+        *[F.col(c) if c in keys else F.col("_best._row")[c].alias(c) for c in cols]
+    )
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -40,9 +40,13 @@ def clock_seconds(minutes: Column) -> Column:
 
 
 def player_lines(player_box: DataFrame) -> DataFrame:
-    """Latest stored line per player and game, matched players only."""
-    latest = latest_rows(player_box, LINE_KEY, order_by=("loadDate",))
-    return latest.where(F.col("personId") != UNMATCHED_PERSON)
+    """Latest stored line per player and game, matched players only.
+
+    personId is part of the key, so unmatched lines (a tenth of all lines, one hot key per game) are dropped
+    before the shuffle. The lines are hash-partitioned once by (league, segment, player): that clusters both the
+    line key and every per-player-season grouping downstream, so those need no further shuffle."""
+    matched = player_box.where(F.col("personId") != UNMATCHED_PERSON).repartition("league_id", "season_type", "personId")
+    return latest_rows(matched, LINE_KEY, order_by=("loadDate",))
 
 
 def played_lines(player_box: DataFrame) -> DataFrame:
@@ -59,7 +63,7 @@ def player_season_totals(player_box: DataFrame) -> DataFrame:
         F.sum(z["reboundsTotal"]).cast("long").alias("rebounds"),
         F.sum(z["assists"]).cast("long").alias("assists"),
         (F.coalesce(F.sum(clock_seconds(F.col("minutes"))), F.lit(0)) / 60.0).alias("minutes"),
-        F.count_distinct("teamId").alias("teams"),
+        F.size(F.collect_set("teamId")).cast("long").alias("teams"),
     )
     return totals.select(
         *PLAYER_SEASON_KEY, "games", "points", "rebounds", "assists",

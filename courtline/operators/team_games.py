@@ -5,8 +5,9 @@ The log holds one row per team and game, but rows can land more than once. Every
 null game or team dropped. A row is home when MATCHUP contains ' vs. ' and away when it contains ' @ '.
 
 The opponent of a row is the other row of its game, defined only for games with exactly two rows. It is found
-without a self-join of all rows: one grouped aggregation per game (partial aggregation on the map side) keeps
-the lower and the higher team's fields, and each row takes the one that is not itself."""
+without a self-join: the rows are hash-partitioned once by game, which already clusters every team-game key,
+so the latest-row reduction and a window over the game (its row count and the lower and higher team's fields)
+run in the same stage with no further shuffle; each row then takes the side that is not itself."""
 
 from __future__ import annotations
 
@@ -35,7 +36,7 @@ def is_away(matchup: Column) -> Column:
 
 def latest_team_games(game_log: DataFrame) -> DataFrame:
     """One row per team-game key: the latest landed_at, ties to the greatest whole row (nulls smallest)."""
-    keyed = game_log.where(F.col("GAME_ID").isNotNull() & F.col("TEAM_ID").isNotNull())
+    keyed = game_log.where(F.col("GAME_ID").isNotNull() & F.col("TEAM_ID").isNotNull()).repartition(*GAME_KEY)
     return latest_rows(keyed, TEAM_GAME_KEY, order_by=("landed_at",))
 
 
@@ -49,12 +50,16 @@ def game_pairs(team_games: DataFrame) -> DataFrame:
 
 def with_opponent(team_games: DataFrame) -> DataFrame:
     """Add home, away, game_rows and opp_* fields (null unless the game has exactly two rows)."""
-    pairs = game_pairs(team_games)
-    joined = team_games.join(pairs, list(GAME_KEY), "left")
+    game = Window.partitionBy(*GAME_KEY)
+    side = F.struct(*[F.col(c) for c in OPPONENT_FIELDS])
+    framed = team_games.select(
+        "*", F.count(F.lit(1)).over(game).alias("game_rows"), F.min(side).over(game).alias("_lo"),
+        F.max(side).over(game).alias("_hi"),
+    )
     opp = F.when(
-        F.col("game_rows") == 2, F.when(F.col("TEAM_ID") == F.col("lo.TEAM_ID"), F.col("hi")).otherwise(F.col("lo"))
+        F.col("game_rows") == 2, F.when(F.col("TEAM_ID") == F.col("_lo.TEAM_ID"), F.col("_hi")).otherwise(F.col("_lo"))
     )
-    return joined.select(
+    return framed.select(
         *team_games.columns,
         F.col("game_rows"),
         is_home(F.col("MATCHUP")).alias("home"),
