@@ -9,9 +9,9 @@ For one dataset (mode trad/adv, grain player/team) and one scope (league, season
   new rows   the grain's rows of the chosen responses, scope columns taken from the response
   failures   pending ids without a usable response: 'missing', 'corrupt' (every response) or 'empty'
 
-All of it is joins and one grouped aggregation; no id list ever reaches the driver. The per-id outcome table is
-written once to the run's folder, which cuts the lineage so that the payloads are parsed a single time for the
-failure table, the counts and the append. Counts describe the store before the load, so they are taken before
+All of it is joins and one grouped aggregation; no id list ever reaches the driver. The pending ids and the per-id
+outcome table are written once to the run's folder: that pins the pending set before the store changes and
+cuts the lineage, so the payloads are parsed a single time for the failure table, the counts and the append. Counts describe the store before the load, so they are taken before
 anything is appended.
 """
 
@@ -78,11 +78,23 @@ def pending_ids(requested: DataFrame, stored_ids: DataFrame) -> DataFrame:
     return requested.join(stored_ids, STORE_KEY, "left_anti")
 
 
-def lookup_responses(payloads: DataFrame, pending: DataFrame, mode: str) -> DataFrame:
-    """Landed responses of a mode for pending games; each repeated response is kept, payloads untouched."""
-    return payloads.where(F.col("mode") == mode).join(
-        pending, payloads["request_id"] == pending[STORE_KEY], "left_semi"
-    )
+# Most ids a side may hold to be broadcast to every task: a game id is ~10 characters, so this keeps a
+# broadcast under ~50 MB. Above it the join shuffles both sides instead.
+BROADCAST_ID_LIMIT = 2_000_000
+
+
+def broadcast_if_small(ids: DataFrame, rows: int | None) -> DataFrame:
+    """Mark an id set for broadcast when its counted size is under the limit; otherwise leave it to a shuffle."""
+    return F.broadcast(ids) if rows is not None and rows <= BROADCAST_ID_LIMIT else ids
+
+
+def lookup_responses(payloads: DataFrame, pending: DataFrame, mode: str, pending_rows: int | None = None) -> DataFrame:
+    """Landed responses of a mode for pending games; each repeated response is kept, payloads untouched.
+
+    The responses are the largest table. With `pending_rows` counted and small, the pending ids are broadcast,
+    so the responses are filtered where they are read and never shuffled."""
+    ids = broadcast_if_small(pending, pending_rows)
+    return payloads.where(F.col("mode") == mode).join(ids, payloads["request_id"] == ids[STORE_KEY], "left_semi")
 
 
 def response_outcomes(responses: DataFrame, mode: str, grain: str) -> DataFrame:
@@ -187,14 +199,20 @@ def load_dataset(
     if resume_from is not None:
         pending = resume_cut(pending, select_scope(game_log, league, seasons, segment), resume_from)
 
+    pending_path = f"{run_dir}/pending"
+    pending.write.mode("overwrite").parquet(pending_path)
+    pending = spark.read.parquet(pending_path)
+    pending_rows = pending.count()
+
     outcomes_path = f"{run_dir}/outcomes"
-    response_outcomes(lookup_responses(payloads, pending, mode), mode, grain).write.mode("overwrite").parquet(outcomes_path)
+    responses = lookup_responses(payloads, pending, mode, pending_rows)
+    response_outcomes(responses, mode, grain).write.mode("overwrite").parquet(outcomes_path)
     outcomes = spark.read.parquet(outcomes_path)
 
     in_scope = (F.col("league_id") == league) & (F.col("season_type") == segment) & F.col("season").isin(list(seasons))
     scoped_stored = stored.where(in_scope) if count_scope else stored
     counts = {
-        "pending": pending.count(),
+        "pending": pending_rows,
         "loaded": outcomes.where(F.col("usable") > 0).count(),
         "stored": scoped_stored.select(F.col(STORE_KEY).cast("string")).distinct().count(),
     }
