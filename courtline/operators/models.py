@@ -68,6 +68,8 @@ def home_win_model(game_log: DataFrame) -> DataFrame:
     for league in sorted(r["league_id"] for r in feats.select("league_id").distinct().collect()):
         train = data.where(F.col("_train") & (F.col("league_id") == league))
         test = data.where(~F.col("_train") & (F.col("league_id") == league))
+        if train.select("label").distinct().count() < 2:
+            continue  # a league with one season, or one outcome, has nothing to learn from
         model = LogisticRegression(
             regParam=0.0, maxIter=200,
             lowerBoundsOnCoefficients=DenseMatrix(1, len(lower), lower),
@@ -167,6 +169,14 @@ def player_role_clusters(player_box_trad: DataFrame, player_box_adv: DataFrame,
         "league_id", "season", "personId", "games", "minutes",
         (F.col("points") * per36).alias("pts36"), (F.col("rebounds") * per36).alias("reb36"), (F.col("assists") * per36).alias("ast36"),
     ).join(adv, ["league_id", "season", "personId"], "left").na.fill(0.0, subset=["usage", "ast_pct", "reb_pct"])
+    seasons = seasons.checkpoint()
+    found = seasons.count()
+    if found == 0:
+        return seasons.sparkSession.createDataFrame(
+            [], "league_id string, season string, personId bigint, role int, games bigint, minutes double, "
+            + ", ".join(f"{c} double" for c in ROLE_FEATURES)
+        )
+    roles = min(roles, found)
     assembled = VectorAssembler(inputCols=list(ROLE_FEATURES), outputCol="_raw").transform(seasons)
     scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True).fit(assembled).transform(assembled)
     model = KMeans(k=roles, seed=seed, featuresCol="_x", predictionCol="role").fit(scaled)
