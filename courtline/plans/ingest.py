@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 
 from courtline.functions.keys import STORE_KEY
 from courtline.functions.payloads import (
-    CORRUPT, EMPTY, MISSING, ROW_SCHEMAS, SCOPE_COLUMNS, USABLE, check_dataset, explode_grain, parse_payload,
-    with_parsed,
+    CORRUPT, EMPTY, GRAINS, MISSING, ROW_SCHEMAS, SCOPE_COLUMNS, USABLE, check_dataset, explode_grain,
+    grain_outcome, parse_payload, payload_is_object,
 )
 from courtline.functions.seasons import expand_season_spec
 from courtline.operators.cleaning import clean_for_bi
@@ -97,17 +97,32 @@ def lookup_responses(payloads: DataFrame, pending: DataFrame, mode: str, pending
     return payloads.where(F.col("mode") == mode).join(ids, payloads["request_id"] == ids[STORE_KEY], "left_semi")
 
 
-def response_outcomes(responses: DataFrame, mode: str, grain: str) -> DataFrame:
-    """Per request_id: how many responses, how many corrupt and usable, and the earliest usable response.
+# Just enough of a response to classify it for either grain: both tables' game keys.
+KEYS_ONLY = "struct<player:array<struct<gameId:string>>,team:array<struct<gameId:string>>>"
 
-    A grouped aggregation with map-side partial combine, so an id polled thousands of times shrinks to one row
-    per task before the shuffle."""
-    parsed = with_parsed(responses, mode, grain)
-    usable = F.col("outcome") == USABLE
-    first_usable = F.min(
-        F.when(usable, F.struct("fetched_at", "payload", *[F.col(c) for c in SCOPE_COLUMNS]))
+
+def dataset_outcomes(responses: DataFrame, datasets: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per (mode, grain, request_id) of the wanted datasets: responses, how many are corrupt and usable, and the
+    earliest usable one by (fetched_at, payload text).
+
+    Each response is parsed once, into just its game keys, and classified for both grains in the same pass;
+    the full typed parse is left for the few chosen responses. The grouping combines on the map side, so an id
+    polled thousands of times shrinks to one row per task before the shuffle."""
+    for mode, grain in datasets:
+        check_dataset(mode, grain)
+    keys = F.when(payload_is_object(F.col("payload")), F.from_json(F.col("payload"), KEYS_ONLY))
+    classified = responses.withColumn("_k", keys).select(
+        "request_id", "mode", "fetched_at", "payload", *SCOPE_COLUMNS,
+        F.inline(F.array(*[
+            F.struct(F.lit(g).alias("grain"), grain_outcome(F.col("_k"), g).alias("outcome")) for g in GRAINS
+        ])),
     )
-    return parsed.groupBy("request_id").agg(
+    wanted = F.lit(False)
+    for mode, grain in datasets:
+        wanted = wanted | ((F.col("mode") == mode) & (F.col("grain") == grain))
+    usable = F.col("outcome") == USABLE
+    first_usable = F.min(F.when(usable, F.struct("fetched_at", "payload", *[F.col(c) for c in SCOPE_COLUMNS])))
+    return classified.where(wanted).groupBy("mode", "grain", "request_id").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if(F.col("outcome") == CORRUPT).alias("corrupt"),
         F.count_if(usable).alias("usable"),
@@ -115,6 +130,11 @@ def response_outcomes(responses: DataFrame, mode: str, grain: str) -> DataFrame:
     )
 
 
+def response_outcomes(responses: DataFrame, mode: str, grain: str) -> DataFrame:
+    """Outcomes of one dataset's responses per request_id (see dataset_outcomes)."""
+    return dataset_outcomes(responses.where(F.col("mode") == mode), [(mode, grain)]).drop("mode", "grain")
+
+
 def new_rows(outcomes: DataFrame, mode: str, grain: str) -> DataFrame:
     """The grain's rows of each chosen response, with the response's scope columns; no loadDate."""
     chosen = outcomes.where(F.col("chosen").isNotNull()).select(
@@ -171,6 +191,95 @@ class LoadResult:
     export_path: str | None
 
 
+@dataclass(frozen=True)
+class LoadSpec:
+    """One dataset to load: its store, mode and grain, the scope of requested games, and what to report."""
+
+    name: str
+    store: BoxStore
+    mode: str
+    grain: str
+    league: str
+    seasons: tuple[str, ...]
+    segment: str
+    export_path: str | None = None
+    resume_from: str | None = None
+    count_scope: bool = False
+    export_scope_only: bool = False
+
+    def in_scope(self) -> Column:
+        return (
+            (F.col("league_id") == self.league) & (F.col("season_type") == self.segment)
+            & F.col("season").isin(list(self.seasons))
+        )
+
+
+def load_datasets(
+    spark: SparkSession, game_log: DataFrame, payloads: DataFrame, specs: Sequence[LoadSpec], run_dir: str
+) -> dict[str, LoadResult]:
+    """Load several datasets with a single scan of the landed responses.
+
+    1. Each dataset's pending ids (requested minus stored, cut at its resume id) are written under the run,
+       tagged with the dataset's mode and grain.
+    2. The responses of all pending ids are read once (ids broadcast when their counted size allows) and
+       classified per (mode, grain, id); that outcome table is written once.
+    3. Per dataset, in order: the counts before its load, its failure table, the append of the chosen
+       responses' rows (each game's rows together), the cleaned table and its export.
+    """
+    for spec in specs:
+        check_dataset(spec.mode, spec.grain)
+    pending_paths = []
+    for k, spec in enumerate(specs):
+        stored_ids = spec.store.stored_ids(spark)
+        pending = pending_ids(requested_ids(game_log, spec.league, spec.seasons, spec.segment), stored_ids)
+        if spec.resume_from is not None:
+            scoped = select_scope(game_log, spec.league, spec.seasons, spec.segment)
+            pending = resume_cut(pending, scoped, spec.resume_from)
+        path = f"{run_dir}/pending/{k:03d}"
+        pending.write.mode("overwrite").parquet(path)
+        pending_paths.append(path)
+
+    all_pending = None
+    for spec, path in zip(specs, pending_paths):
+        ids = spark.read.parquet(path).select(F.lit(spec.mode).alias("_mode"), STORE_KEY)
+        all_pending = ids if all_pending is None else all_pending.unionByName(ids)
+    all_pending = all_pending.distinct()
+    pending_rows = all_pending.count()
+    ids = broadcast_if_small(all_pending, pending_rows)
+    modes = sorted({s.mode for s in specs})
+    responses = payloads.where(F.col("mode").isin(modes)).join(
+        ids, (payloads["request_id"] == ids[STORE_KEY]) & (payloads["mode"] == ids["_mode"]), "left_semi"
+    )
+    outcomes_path = f"{run_dir}/outcomes"
+    datasets = sorted({(s.mode, s.grain) for s in specs})
+    dataset_outcomes(responses, datasets).write.mode("overwrite").parquet(outcomes_path)
+    all_outcomes = spark.read.parquet(outcomes_path)
+
+    results = {}
+    for k, (spec, path) in enumerate(zip(specs, pending_paths)):
+        pending = spark.read.parquet(path)
+        outcomes = (
+            all_outcomes.where((F.col("mode") == spec.mode) & (F.col("grain") == spec.grain))
+            .join(pending, all_outcomes["request_id"] == pending[STORE_KEY], "left_semi")
+            .drop("mode", "grain")
+        )
+        stored = spec.store.read(spark)
+        scoped_stored = stored.where(spec.in_scope()) if spec.count_scope else stored
+        counts = (
+            scoped_stored.select(F.col(STORE_KEY).cast("string")).distinct().count(),
+            pending.count(),
+            outcomes.where(F.col("usable") > 0).count(),
+        )
+        failures_path = f"{run_dir}/failures/{k:03d}"
+        failures(pending, outcomes).write.mode("overwrite").parquet(failures_path)
+        spec.store.append(ordered_like(new_rows(outcomes, spec.mode, spec.grain), dataset_columns(spec.mode, spec.grain)))
+        table = conform_dataset(spec.store.read(spark).dropDuplicates(), spec.mode, spec.grain)
+        if spec.export_path is not None:
+            write_csv(clean_for_bi(table.where(spec.in_scope()) if spec.export_scope_only else table), spec.export_path)
+        results[spec.name] = LoadResult(table, *counts, failures_path, spec.export_path)
+    return results
+
+
 def load_dataset(
     spark: SparkSession,
     game_log: DataFrame,
@@ -191,42 +300,11 @@ def load_dataset(
 
     `count_scope` makes stored_games count only stored ids in the load's scope instead of the whole store, and
     `export_scope_only` exports only the scope's rows instead of the whole table."""
-    check_dataset(mode, grain)
-    stored = store.read(spark)
-    stored_ids = stored.select(F.col(STORE_KEY).cast("string").alias(STORE_KEY)).distinct()
-    requested = requested_ids(game_log, league, seasons, segment)
-    pending = pending_ids(requested, stored_ids)
-    if resume_from is not None:
-        pending = resume_cut(pending, select_scope(game_log, league, seasons, segment), resume_from)
-
-    pending_path = f"{run_dir}/pending"
-    pending.write.mode("overwrite").parquet(pending_path)
-    pending = spark.read.parquet(pending_path)
-    pending_rows = pending.count()
-
-    outcomes_path = f"{run_dir}/outcomes"
-    responses = lookup_responses(payloads, pending, mode, pending_rows)
-    response_outcomes(responses, mode, grain).write.mode("overwrite").parquet(outcomes_path)
-    outcomes = spark.read.parquet(outcomes_path)
-
-    in_scope = (F.col("league_id") == league) & (F.col("season_type") == segment) & F.col("season").isin(list(seasons))
-    scoped_stored = stored.where(in_scope) if count_scope else stored
-    counts = {
-        "pending": pending_rows,
-        "loaded": outcomes.where(F.col("usable") > 0).count(),
-        "stored": scoped_stored.select(F.col(STORE_KEY).cast("string")).distinct().count(),
-    }
-
-    failures_path = f"{run_dir}/failures"
-    failures(pending, outcomes).write.mode("overwrite").parquet(failures_path)
-
-    rows = new_rows(outcomes, mode, grain)
-    store.append(ordered_like(rows, dataset_columns(mode, grain)))
-
-    table = conform_dataset(store.read(spark).dropDuplicates(), mode, grain)
-    if export_path is not None:
-        write_csv(clean_for_bi(table.where(in_scope) if export_scope_only else table), export_path)
-    return LoadResult(table, counts["stored"], counts["pending"], counts["loaded"], failures_path, export_path)
+    spec = LoadSpec(
+        "dataset", store, mode, grain, league, tuple(seasons), segment, export_path, resume_from, count_scope,
+        export_scope_only,
+    )
+    return load_datasets(spark, game_log, payloads, [spec], run_dir)["dataset"]
 
 
 def dataset_name(season_token: str, mode: str, grain: str, segment: str) -> str:

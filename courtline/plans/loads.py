@@ -13,8 +13,8 @@ from courtline.functions.payloads import GRAINS, MODES
 from courtline.operators.cleaning import append_with_drift
 from courtline.operators.numbering import PLAYOFFS, REGULAR_SEASON, numbered_game_log
 from courtline.plans.ingest import (
-    conform_dataset, dataset_columns, dataset_schema, dataset_name, load_dataset, lookup_responses, new_rows, pending_ids,
-    requested_ids, response_outcomes,
+    LoadSpec, conform_dataset, dataset_columns, dataset_name, dataset_schema, load_datasets, lookup_responses,
+    new_rows, pending_ids, requested_ids, response_outcomes,
 )
 from courtline.sources.csv_io import read_csv, read_keyed_csv, replace_csv, write_csv
 from courtline.sources.store import BoxStore, ordered_like
@@ -28,16 +28,15 @@ def load_summary(
     spark: SparkSession, game_log: DataFrame, payloads: DataFrame, store_paths: Mapping[str, str], run_dir: str,
     league: str, seasons: Sequence[str], segment: str,
 ) -> DataFrame:
-    """Load every store for one scope and report, per table, the counts before the load and the rows after."""
-    rows = []
-    for mode in MODES:
-        for grain in GRAINS:
-            name = store_table_name(mode, grain)
-            result = load_dataset(
-                spark, game_log, payloads, BoxStore(store_paths[name]), league, seasons, segment, mode, grain,
-                f"{run_dir}/{name}",
-            )
-            rows.append((name, result.stored_games, result.pending_games, result.loaded_games, result.table.count()))
+    """Load every store for one scope (one scan of the responses for all four) and report, per table, the counts
+    before its load and its rows afterwards."""
+    specs = [
+        LoadSpec(store_table_name(mode, grain), BoxStore(store_paths[store_table_name(mode, grain)]), mode, grain,
+                 league, tuple(seasons), segment)
+        for mode in MODES for grain in GRAINS
+    ]
+    results = load_datasets(spark, game_log, payloads, specs, run_dir)
+    rows = [(name, r.stored_games, r.pending_games, r.loaded_games, r.table.count()) for name, r in results.items()]
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
@@ -45,9 +44,10 @@ def refresh_season(
     spark: SparkSession, game_log: DataFrame, payloads: DataFrame, store_paths: Mapping[str, str], run_dir: str,
     season: str, league: str,
 ) -> DataFrame:
-    """Refresh one season of one league: both numbered game logs as CSV exports, then each of the eight
-    box-score datasets (mode x grain x segment) loaded into its store and exported. One row of counts per
-    dataset; box-score counts are taken in the dataset's scope before its load."""
+    """Refresh one season of one league: both numbered game logs as CSV exports, then the eight box-score
+    datasets (mode x grain x segment), each loaded into its store and exported. The responses are scanned once
+    for all eight. One row of counts per dataset; box-score counts are taken in the dataset's scope before its
+    load."""
     exports = f"{run_dir}/exports"
     rows = []
     for segment, suffix in ((REGULAR_SEASON, "regular"), (PLAYOFFS, "playoffs")):
@@ -55,22 +55,17 @@ def refresh_season(
         name = f"games_{season}_{suffix}"
         write_csv(numbered, f"{exports}/{name}")
         rows.append((name, None, None, None, read_csv(spark, f"{exports}/{name}", numbered.schema).count()))
-    for segment in (REGULAR_SEASON, PLAYOFFS):
-        for mode in MODES:
-            for grain in GRAINS:
-                name = dataset_name(season, mode, grain, segment)
-                result = load_dataset(
-                    spark, game_log, payloads, BoxStore(store_paths[store_table_name(mode, grain)]), league, [season],
-                    segment, mode, grain, f"{run_dir}/{name}", export_path=f"{exports}/{name}", count_scope=True,
-                    export_scope_only=True,
-                )
-                in_scope = (
-                    (F.col("league_id") == league) & (F.col("season") == season) & (F.col("season_type") == segment)
-                )
-                rows.append(
-                    (name, result.stored_games, result.pending_games, result.loaded_games,
-                     result.table.where(in_scope).count())
-                )
+    specs = [
+        LoadSpec(
+            dataset_name(season, mode, grain, segment), BoxStore(store_paths[store_table_name(mode, grain)]), mode,
+            grain, league, (season,), segment, export_path=f"{exports}/{dataset_name(season, mode, grain, segment)}",
+            count_scope=True, export_scope_only=True,
+        )
+        for segment in (REGULAR_SEASON, PLAYOFFS) for mode in MODES for grain in GRAINS
+    ]
+    for spec, result in zip(specs, load_datasets(spark, game_log, payloads, specs, run_dir).values()):
+        rows.append((spec.name, result.stored_games, result.pending_games, result.loaded_games,
+                     result.table.where(spec.in_scope()).count()))
     return spark.createDataFrame(rows, REFRESH_SCHEMA)
 
 
