@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from courtline.functions.dates import parse_iso_timestamp, soft_parse_dates
 from courtline.functions.keys import normalize_key
-from courtline.functions.reference_sql import iso_timestamp
+from courtline.functions.reference_sql import STORE_COLUMNS, iso_timestamp
 from courtline.functions.seasons import expand_season_spec
 from courtline.operators import boxscores, models, players, quality, ratings, sketches, similarity, team_games
 from courtline.operators.cleaning import clean_for_bi, drop_exact_duplicates, lead_columns, union_by_name
 from courtline.operators.numbering import (
     PLAYOFFS, REGULAR_SEASON, first_seen_ids, numbered_game_log, scan_games, select_scope, sort_games,
 )
-from courtline.plans.ingest import conform_dataset, dataset_name, lookup_responses, pending_ids, requested_ids
+from courtline.plans.ingest import (
+    conform_dataset, dataset_columns, dataset_name, lookup_responses, pending_ids, requested_ids,
+)
 from courtline.plans.requests import request_worklist, season_requests
 from courtline.sources.csv_io import read_csv, write_csv
 from courtline.sources.store import read_or_empty
@@ -354,3 +356,29 @@ HEAVY_POLLED_GAMES_SQL = """
 SELECT request_id, count(*) AS responses, count(*) / (SELECT count(*) FROM box_payloads) AS share
 FROM box_payloads GROUP BY request_id HAVING count(*) >= 0.01 * (SELECT count(*) FROM box_payloads)
 """
+
+CLEAN_STORE_FOR_BI_SQL = f"""
+SELECT DISTINCT {", ".join(c if c != "loadDate" else "CAST(loadDate AS TIMESTAMP) AS loadDate" for c in STORE_COLUMNS["player_box_adv"])}
+FROM player_box_adv
+"""
+
+READ_OR_EMPTY_SQL = "SELECT * FROM team_box_adv WHERE league_id = '00' AND season = '2025-26' AND season_type = 'Playoffs'"
+
+EXPORT_BOXSCORES_CSV_SQL = f"""
+SELECT DISTINCT {", ".join(
+    "CAST(loadDate AS TIMESTAMP) AS loadDate" if c == "loadDate"
+    else (c if c in STORE_COLUMNS["player_box_trad"] else f"NULL::BIGINT AS {c}")
+    for c in dataset_columns("trad", "player"))}
+FROM player_box_trad WHERE league_id = '00' AND season = '2024-25' AND season_type = 'Regular Season'
+"""
+
+APPROX_GAME_LOG_PROFILE_SQL = """
+SELECT league_id, count(*) AS "rows", count(DISTINCT GAME_ID) AS games, count(DISTINCT TEAM_ID) AS teams,
+       min(landed_at) AS first_landed, max(landed_at) AS last_landed
+FROM game_log GROUP BY league_id
+"""
+
+APPROX_DISTINCT_PLAYERS_SQL = """
+SELECT league_id, season, season_type, count(DISTINCT personId) AS players
+FROM player_box_trad WHERE personId <> 0 GROUP BY ALL
+"""
