@@ -130,10 +130,8 @@ def first_seen_ids(game_log: DataFrame, league: str, spec: str, segment: str) ->
 
 # DuckDB reference SQL over the landed tables (views named after them), used by the tests.
 
-_LEAD_ORDER = ", ".join(
-    ["SEASON_ID", "TEAM_ID", "TEAM_ABBREVIATION", "TEAM_NAME", "GAME_ID", "GAME_DATE", "MATCHUP", "WL", "PTS"]
-    + [c for c in GAME_LOG_COLUMNS if c not in LEAD_COLUMNS]
-)
+LEAD_ORDER = [*LEAD_COLUMNS, *[c for c in GAME_LOG_COLUMNS if c not in LEAD_COLUMNS]]
+_LEAD_ORDER = ", ".join(LEAD_ORDER)
 
 
 def _numbered_sql(seasons: str, segment: str, offset: int) -> str:

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from courtline.functions.dates import parse_iso_timestamp, soft_parse_dates
 from courtline.functions.keys import normalize_key
-from courtline.functions.reference_sql import STORE_COLUMNS, iso_timestamp
+from courtline.functions.reference_sql import PLAYED, STORE_COLUMNS, iso_timestamp
 from courtline.functions.seasons import expand_season_spec
 from courtline.operators import boxscores, models, players, quality, ratings, sketches, similarity, team_games
 from courtline.operators.cleaning import clean_for_bi, drop_exact_duplicates, lead_columns, union_by_name
 from courtline.operators.numbering import (
-    PLAYOFFS, REGULAR_SEASON, first_seen_ids, numbered_game_log, scan_games, select_scope, sort_games,
+    LEAD_ORDER, PLAYOFFS, REGULAR_SEASON, first_seen_ids, numbered_game_log, scan_games, select_scope, sort_games,
 )
 from courtline.plans.ingest import (
     conform_dataset, dataset_columns, dataset_name, lookup_responses, pending_ids, requested_ids,
@@ -382,3 +382,52 @@ APPROX_DISTINCT_PLAYERS_SQL = """
 SELECT league_id, season, season_type, count(DISTINCT personId) AS players
 FROM player_box_trad WHERE personId <> 0 GROUP BY ALL
 """
+
+# The date-named text column GAME_DATE stays text when any non-blank value fails to parse; this reference
+# returns the log unchanged in that case and no rows otherwise (where the column would have converted).
+SOFT_PARSE_DATES_SQL = f"""
+SELECT * FROM game_log
+WHERE (SELECT count(*) FROM game_log WHERE GAME_DATE IS NOT NULL AND trim(GAME_DATE) <> ''
+       AND {iso_timestamp('GAME_DATE')} IS NULL) > 0
+"""
+
+SORT_GAMES_SQL = f"""
+WITH g AS (SELECT {", ".join(f"{iso_timestamp('GAME_DATE')} AS GAME_DATE" if c == "GAME_DATE" else c for c in LEAD_ORDER)}
+           FROM game_log WHERE league_id = '00')
+SELECT row_number() OVER (ORDER BY TEAM_ID NULLS LAST, SEASON_ID NULLS LAST, season_type NULLS LAST,
+                          GAME_DATE NULLS LAST, GAME_ID NULLS LAST, landed_at NULLS LAST)::BIGINT AS position, *
+FROM g
+"""
+
+POINTS_QUANTILES_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM player_box_trad),
+u AS (SELECT * FROM l WHERE personId <> 0 AND {PLAYED} AND points IS NOT NULL)
+SELECT league_id, season, quantile_disc(points, 0.5)::BIGINT AS p50, quantile_disc(points, 0.9)::BIGINT AS p90,
+       quantile_disc(points, 0.99)::BIGINT AS p99, count(*) AS lines
+FROM u GROUP BY ALL
+"""
+
+
+def _schema_drift_sql() -> str:
+    meta = {"league_id", "season", "season_type", "loadDate"}
+    store_rows = ", ".join(
+        f"('{t}', '{c}')" for t, cols in STORE_COLUMNS.items() for c in cols if c not in meta
+    )
+    return f"""
+WITH p AS (SELECT row_number() OVER () AS rid, mode, payload FROM box_payloads
+           WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END),
+e AS (SELECT rid, mode, 'player' AS grain, unnest(json_extract(payload, '$.player[*]')) AS el FROM p
+      WHERE json_type(payload, '$.player') = 'ARRAY'
+      UNION ALL
+      SELECT rid, mode, 'team', unnest(json_extract(payload, '$.team[*]')) FROM p WHERE json_type(payload, '$.team') = 'ARRAY'),
+f AS (SELECT DISTINCT rid, grain || '_box_' || mode AS source, unnest(json_keys(el)) AS field FROM e WHERE json_type(el) = 'OBJECT'),
+r AS (SELECT source, field, count(*) AS responses FROM f GROUP BY ALL),
+s AS (SELECT * FROM (VALUES {store_rows}) v(source, field))
+SELECT coalesce(r.source, s.source) AS source, coalesce(r.field, s.field) AS field, r.field IS NOT NULL AS in_responses,
+       s.field IS NOT NULL AS in_store, coalesce(r.responses, 0)::BIGINT AS responses
+FROM r FULL JOIN s ON r.source = s.source AND r.field = s.field
+WHERE coalesce(r.source, s.source) IN ('player_box_trad', 'player_box_adv', 'team_box_trad', 'team_box_adv')
+"""
+
+
+SCHEMA_DRIFT_REPORT_SQL = _schema_drift_sql()
