@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline.functions.dates import parse_iso_timestamp
-from courtline.functions.reference_sql import CLOCK_SECONDS, LATEST_PLAYER_LINES, PLAYED, iso_timestamp
+from courtline.functions.reference_sql import (
+    CLOCK_SECONDS, LATEST_PLAYER_LINES, PLAYED, PLAYER_LINE_KEY, STORE_COLUMNS, iso_timestamp, latest_by,
+)
 from courtline.operators.latest import latest_rows
 from courtline.functions.shipping import ship_with_jobs
 
@@ -102,6 +104,13 @@ def player_career(player_box: DataFrame) -> DataFrame:
     )
 
 
+def game_dates(game_log: DataFrame) -> DataFrame:
+    """One row per (league_id, gameId): the earliest parsed date of the game's log rows (null if none parse)."""
+    return game_log.where(F.col("GAME_ID").isNotNull()).groupBy(
+        "league_id", F.col("GAME_ID").cast("string").alias("gameId")
+    ).agg(F.min(parse_iso_timestamp(F.col("GAME_DATE"))).alias("game_date"))
+
+
 def player_game_highs(player_box: DataFrame, game_log: DataFrame, top: int = 3) -> DataFrame:
     """Each player's best scoring games per season (points desc, nulls last, then gameId), with the date."""
     lines = played_lines(player_box)
@@ -109,14 +118,33 @@ def player_game_highs(player_box: DataFrame, game_log: DataFrame, top: int = 3)
         F.desc_nulls_last("points"), F.asc("gameId")
     )
     best = lines.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= top)
-    dates = game_log.where(F.col("GAME_ID").isNotNull()).groupBy(
-        "league_id", F.col("GAME_ID").cast("string").alias("gameId")
-    ).agg(F.min(parse_iso_timestamp(F.col("GAME_DATE"))).alias("game_date"))
-    return best.join(dates, ["league_id", "gameId"], "left").select(
+    return best.join(game_dates(game_log), ["league_id", "gameId"], "left").select(
         "league_id", "season", "season_type", "personId", "rank", "gameId", "points", "game_date"
     )
 
 
+
+USAGE_TREND_GAMES = 10
+
+
+def player_usage_trend(player_box_adv: DataFrame, game_log: DataFrame, games: int = USAGE_TREND_GAMES) -> DataFrame:
+    """Scouting trend lines from the advanced store: for each played game of a player-season, the mean usage
+    and true shooting percentages over that game and up to `games` - 1 before it, ordered by game date (undated
+    games last), then gameId and teamId. Dates come from one row per game of the game log, joined on the game
+    key; the window partitions by player-season, which the line reduction has already clustered."""
+    lines = played_lines(player_box_adv).join(game_dates(game_log), ["league_id", "gameId"], "left")
+    frame = (
+        Window.partitionBy(*PLAYER_SEASON_KEY)
+        .orderBy(F.asc_nulls_last("game_date"), "gameId", "teamId")
+        .rowsBetween(-(games - 1), Window.currentRow)
+    )
+    return lines.select(
+        *PLAYER_SEASON_KEY, "gameId", "teamId", "game_date",
+        F.count(F.lit(1)).over(frame).cast("long").alias("games_in_frame"),
+        F.avg("usagePercentage").over(frame).alias("avg_usage"),
+        F.avg("trueShootingPercentage").over(frame).alias("avg_true_shooting"),
+    )
+
 @F.pandas_udf(T.StringType())
 def clean_display_name(names: pd.Series) -> pd.Series:
     """White space trimmed at both ends and collapsed inside, accents composed (NFC)."""
@@ -202,3 +230,16 @@ SELECT league_id, season_type, gameId, teamId, personId, count(*) AS versions, c
        count(DISTINCT coalesce(points::VARCHAR, '<null>')) = 1 AS same_points
 FROM d GROUP BY ALL HAVING count(*) > 1
 """
+
+PLAYER_USAGE_TREND_SQL = f"""
+WITH l AS (SELECT * FROM ({latest_by("player_box_adv", PLAYER_LINE_KEY, ("loadDate",), STORE_COLUMNS["player_box_adv"],
+                                     "personId <> 0")}) WHERE {PLAYED}),
+d AS (SELECT league_id, GAME_ID AS gameId, min({iso_timestamp('GAME_DATE')}) AS game_date
+      FROM game_log WHERE GAME_ID IS NOT NULL GROUP BY ALL)
+SELECT l.league_id, l.season, l.season_type, l.personId, l.gameId, l.teamId, d.game_date,
+       count(*) OVER w AS games_in_frame, avg(l.usagePercentage) OVER w AS avg_usage,
+       avg(l.trueShootingPercentage) OVER w AS avg_true_shooting
+FROM l LEFT JOIN d ON d.league_id = l.league_id AND d.gameId = l.gameId
+WINDOW w AS (PARTITION BY l.league_id, l.season, l.season_type, l.personId
+             ORDER BY d.game_date ASC NULLS LAST, l.gameId, l.teamId ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+"""

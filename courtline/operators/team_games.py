@@ -252,6 +252,62 @@ def season_game_count(game_log: DataFrame) -> DataFrame:
     )
 
 
+
+def travel_load(game_log: DataFrame, days: int = 7) -> DataFrame:
+    """Schedule load before each dated team game, for fatigue dashboards.
+
+    games_in_7_days counts the team's games of the season dated within the `days` calendar days that end on
+    this game's date (this game and any other game that day included). away_streak is the length of the run of
+    consecutive away games that this game ends, 0 for a game that is not away. Both windows partition by
+    team-season, so they share one shuffle; the range frame needs only a second sort inside each partition."""
+    rows = latest_team_games(game_log).withColumn("game_date", parse_iso_timestamp(F.col("GAME_DATE")).cast("date"))
+    rows = rows.where(F.col("game_date").isNotNull()).select(
+        *TEAM_SEASON_KEY, "GAME_ID", "game_date", is_away(F.col("MATCHUP")).alias("away"),
+        F.unix_date("game_date").alias("_day"),
+    )
+    team_season = Window.partitionBy(*TEAM_SEASON_KEY)
+    ordered = team_season.orderBy("game_date", "GAME_ID")
+    recent = team_season.orderBy("_day").rangeBetween(-(days - 1), 0)
+    numbered = rows.select(
+        "*", F.row_number().over(ordered).alias("_n"), F.count(F.lit(1)).over(recent).alias("games_in_7_days")
+    )
+    last_not_away = F.max(F.when(~F.col("away"), F.col("_n"))).over(
+        ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return numbered.select(
+        *TEAM_SEASON_KEY, "GAME_ID", "game_date", "away", F.col("games_in_7_days").cast("long").alias("games_in_7_days"),
+        (F.col("_n") - F.coalesce(last_not_away, F.lit(0))).cast("long").alias("away_streak"),
+    )
+
+
+CLOSE_GAME_MARGIN = 5
+
+
+def close_game_split(game_log: DataFrame, margin: int = CLOSE_GAME_MARGIN) -> DataFrame:
+    """Per team-season: record in games decided by `margin` points or fewer, and in all other games.
+
+    Only games with exactly two rows and both scores count. The close flag is computed per team-game row, so the
+    grouping is a plain partial-then-final aggregation on the team-season key."""
+    rows = team_games_with_opponents(game_log).where(
+        F.col("opp_TEAM_ID").isNotNull() & F.col("PTS").isNotNull() & F.col("opp_PTS").isNotNull()
+    )
+    close = F.abs(F.col("PTS") - F.col("opp_PTS")) <= margin
+    win, loss = F.col("WL") == "W", F.col("WL") == "L"
+
+    def share(wins: Column, losses: Column) -> Column:
+        return F.when(wins + losses > 0, wins / (wins + losses))
+
+    counts = rows.groupBy(*TEAM_SEASON_KEY).agg(
+        F.count_if(close).alias("close_games"), F.count_if(close & win).alias("close_wins"),
+        F.count_if(close & loss).alias("close_losses"), F.count_if(~close).alias("other_games"),
+        F.count_if(~close & win).alias("other_wins"), F.count_if(~close & loss).alias("other_losses"),
+    )
+    return counts.select(
+        "*", share(F.col("close_wins"), F.col("close_losses")).alias("close_win_pct"),
+        share(F.col("other_wins"), F.col("other_losses")).alias("other_win_pct"),
+    )
+
+
 # DuckDB reference SQL over the landed tables (views named after them), used by the tests.
 
 TEAM_SEASON_RECORDS_SQL = f"""
@@ -360,3 +416,32 @@ SELECT k.league_id, k.SEASON_ID, k.conference, k.TEAM_ID, k.abbreviation, k.wins
        k.rnk::BIGINT AS rank, ((l.lw - k.wins) + (k.losses - l.ll)) / 2.0 AS games_behind
 FROM k JOIN l USING (league_id, SEASON_ID, conference)
 """
+
+TRAVEL_LOAD_SQL = f"""
+WITH tg AS (SELECT league_id, season_type, SEASON_ID, TEAM_ID, GAME_ID, CAST({iso_timestamp('GAME_DATE')} AS DATE) AS gd,
+                   coalesce(contains(MATCHUP, ' @ '), false) AS away
+            FROM ({LATEST_TEAM_GAMES})),
+n AS (SELECT *, row_number() OVER w AS n,
+             count(*) OVER (PARTITION BY league_id, season_type, SEASON_ID, TEAM_ID ORDER BY (gd - DATE '1970-01-01')
+                            RANGE BETWEEN 6 PRECEDING AND CURRENT ROW) AS c7
+      FROM tg WHERE gd IS NOT NULL
+      WINDOW w AS (PARTITION BY league_id, season_type, SEASON_ID, TEAM_ID ORDER BY gd, GAME_ID))
+SELECT league_id, season_type, SEASON_ID, TEAM_ID, GAME_ID, gd AS game_date, away, c7::BIGINT AS games_in_7_days,
+       (n - coalesce(max(CASE WHEN NOT away THEN n END) OVER (PARTITION BY league_id, season_type, SEASON_ID, TEAM_ID
+                         ORDER BY gd, GAME_ID ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0))::BIGINT AS away_streak
+FROM n
+"""
+
+CLOSE_GAME_SPLIT_SQL = f"""
+WITH g AS (SELECT *, abs(PTS - opp_PTS) <= 5 AS close FROM ({TEAM_GAMES_WITH_OPPONENT})
+           WHERE opp_TEAM_ID IS NOT NULL AND PTS IS NOT NULL AND opp_PTS IS NOT NULL),
+c AS (SELECT league_id, season_type, SEASON_ID, TEAM_ID,
+             count(*) FILTER (WHERE close) AS close_games, count(*) FILTER (WHERE close AND WL = 'W') AS close_wins,
+             count(*) FILTER (WHERE close AND WL = 'L') AS close_losses, count(*) FILTER (WHERE NOT close) AS other_games,
+             count(*) FILTER (WHERE NOT close AND WL = 'W') AS other_wins,
+             count(*) FILTER (WHERE NOT close AND WL = 'L') AS other_losses
+      FROM g GROUP BY ALL)
+SELECT *, CASE WHEN close_wins + close_losses > 0 THEN close_wins::DOUBLE / (close_wins + close_losses) END AS close_win_pct,
+       CASE WHEN other_wins + other_losses > 0 THEN other_wins::DOUBLE / (other_wins + other_losses) END AS other_win_pct
+FROM c
+"""

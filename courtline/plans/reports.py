@@ -86,6 +86,14 @@ def season_game_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return team_games.season_game_count(_t(spark, tables_dir, GAME_LOG))
 
 
+def travel_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return team_games.travel_load(_t(spark, tables_dir, GAME_LOG))
+
+
+def close_game_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return team_games.close_game_split(_t(spark, tables_dir, GAME_LOG))
+
+
 def elo_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.elo_ratings(_t(spark, tables_dir, GAME_LOG))
 
@@ -124,6 +132,10 @@ def player_game_highs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return players.player_game_highs(_t(spark, tables_dir, "player_box_trad"), _t(spark, tables_dir, GAME_LOG))
 
 
+def player_usage_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return players.player_usage_trend(_t(spark, tables_dir, "player_box_adv"), _t(spark, tables_dir, GAME_LOG))
+
+
 def player_directory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return players.player_directory(_t(spark, tables_dir, PLAYERS))
 
