@@ -5,7 +5,17 @@ doubling cell size h. In a round, each unresolved player season is compared only
 and the 26 neighbouring cells (an equi-join on league and cell). Every season within distance h is among those
 candidates, so once a query finds k candidates within h its k nearest are final: anything outside the
 neighbourhood is farther than h. Queries that are not resolved go to the next round; the last round's cells
-span the whole league, so every query ends resolved. Work per query follows local density, not league size."""
+span the whole league, so every query ends resolved.
+
+Two measures keep the work per query bounded however the seasons cluster:
+
+- The first cell size is halved until no cell holds more than a fixed number of candidate seasons, so a dense
+  region is searched with small cells; queries there resolve in early rounds with small neighbourhoods.
+- Seasons with identical feature vectors cannot be split by any grid. Of such a group only the first k + S
+  members in tie order (personId, season) can appear in any answer, where S is the most seasons one player
+  has at that vector: at most S of them belong to the query's own player, so at least k others precede every
+  later member at the same distance. Only those members are candidates; every season is still a query. The
+  cut is a row_number filter, which Spark evaluates as a per-task group limit before the shuffle."""
 
 from __future__ import annotations
 
@@ -19,7 +29,12 @@ from courtline.operators.players import player_season_totals
 FEATURES = ("ppg", "rpg", "apg")
 NEIGHBOURS = 5
 START_CELL = 0.25
+# Most candidate seasons a first-round cell may hold before the first cell size is halved.
+DENSE_CELL = 256
+# Fewest halvings of the first cell size give up at (cells of 0.25 / 2**30 standard deviations).
+MAX_HALVINGS = 30
 _OFFSETS = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
+_VECTOR = ("league_id", *[f"z_{f}" for f in FEATURES])
 
 
 def standardized_seasons(player_box_trad: DataFrame, min_games: int = 20) -> DataFrame:
@@ -43,17 +58,38 @@ def _cells(df: DataFrame, h: float, prefix: str) -> DataFrame:
     )
 
 
-def player_similarity(player_box_trad: DataFrame, k: int = NEIGHBOURS, start_cell: float = START_CELL) -> DataFrame:
-    """For each player season, its k nearest other player seasons of the same league (not the same player),
-    nearest first, ties by personId then season."""
-    points = standardized_seasons(player_box_trad).checkpoint()
-    spread = points.agg(
-        *[(F.max(f"z_{f}") - F.min(f"z_{f}")).alias(f) for f in FEATURES]
-    ).first()
+def candidate_seasons(points: DataFrame, k: int) -> DataFrame:
+    """The seasons that can appear in some answer: of each group with one feature vector, the first k + S in
+    (personId, season) order, S being the most seasons one player has in such a group."""
+    most_per_player = points.groupBy(*_VECTOR, "personId").count().agg(F.max("count")).first()[0] or 0
+    cap = k + int(most_per_player)
+    in_group = Window.partitionBy(*_VECTOR).orderBy("personId", "season")
+    return points.withColumn("_member", F.row_number().over(in_group)).where(F.col("_member") <= cap).drop("_member")
+
+
+def _first_cell(candidates: DataFrame, start_cell: float, dense_cell: int) -> float:
+    """start_cell halved until no cell holds more than dense_cell candidates (or MAX_HALVINGS is reached)."""
+    h = start_cell
+    for _ in range(MAX_HALVINGS):
+        densest = _cells(candidates, h, "").groupBy("league_id", "c0", "c1", "c2").count().agg(F.max("count")).first()[0]
+        if densest is None or densest <= dense_cell:
+            break
+        h /= 2
+    return h
+
+
+def nearest_seasons(points: DataFrame, k: int = NEIGHBOURS, start_cell: float = START_CELL,
+                    dense_cell: int = DENSE_CELL) -> DataFrame:
+    """For each row of `points` (league_id, season, personId, z_ppg, z_rpg, z_apg), its k nearest rows of the
+    same league with another personId, nearest first, ties by personId then season."""
+    points = points.checkpoint()
+    candidates = candidate_seasons(points, k).checkpoint()
+    spread = points.agg(*[(F.max(f"z_{f}") - F.min(f"z_{f}")).alias(f) for f in FEATURES]).first()
     widest = max([spread[f] or 0.0 for f in FEATURES] + [start_cell])
-    rounds = max(1, math.ceil(math.log2(widest / start_cell)) + 2)
+    h0 = _first_cell(candidates, start_cell, max(dense_cell, 2 * k))
+    rounds = max(1, math.ceil(math.log2(widest / h0)) + 2)
 
-    others = points.select(
+    others = candidates.select(
         F.col("league_id").alias("o_league_id"), F.col("season").alias("other_season"), F.col("personId").alias("other_personId"),
         *[F.col(f"z_{f}").alias(f"o_z_{f}") for f in FEATURES],
     )
@@ -61,7 +97,7 @@ def player_similarity(player_box_trad: DataFrame, k: int = NEIGHBOURS, start_cel
     unresolved = points
     found = []
     for r in range(rounds):
-        h = start_cell * (2 ** r)
+        h = h0 * (2 ** r)
         last = r == rounds - 1
         queries = _cells(unresolved, h, "").select("*", F.inline(offsets))
         queries = queries.select(
@@ -96,3 +132,9 @@ def player_similarity(player_box_trad: DataFrame, k: int = NEIGHBOURS, start_cel
         "league_id", "season", "personId", F.col("rank").cast("int").alias("rank"), "other_season", "other_personId",
         "distance",
     )
+
+
+def player_similarity(player_box_trad: DataFrame, k: int = NEIGHBOURS, start_cell: float = START_CELL) -> DataFrame:
+    """For each regular-season player season, its k nearest other player seasons of the same league (not the
+    same player) by standardised points, rebounds and assists per game, nearest first."""
+    return nearest_seasons(standardized_seasons(player_box_trad), k, start_cell)

@@ -33,6 +33,42 @@ def test_similarity_matches_brute_force(spark, small):
     assert got_rows == sorted(want)
 
 
+def _brute_force_neighbours(pts, k=5):
+    want = []
+    for lg, grp in pts.groupby("league_id"):
+        z = grp[["z_ppg", "z_rpg", "z_apg"]].to_numpy()
+        pids, seasons = grp.personId.to_numpy(), grp.season.to_numpy()
+        for i in range(len(grp)):
+            d = np.sqrt(((z - z[i]) ** 2).sum(axis=1))
+            cands = sorted((d[j], pids[j], seasons[j]) for j in range(len(grp)) if pids[j] != pids[i])
+            for rank, (dist, pid, season) in enumerate(cands[:k], start=1):
+                want.append((lg, seasons[i], int(pids[i]), rank, season, int(pid), round(float(dist), 9)))
+    return sorted(want)
+
+
+def test_nearest_seasons_exact_on_duplicates_and_dense_clusters(spark):
+    # Made-up feature vectors: one vector shared by 300 seasons (some players hold several seasons there),
+    # a tight cluster of 400 distinct seasons that forces smaller first cells, and scattered outliers.
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(300):
+        rows.append(("00", f"20{i % 7:02d}-x", 1000 + i // 3, 0.5, -0.25, 1.0))
+    for i in range(400):
+        x, y, z = rng.normal(0.0, 0.01, 3)
+        rows.append(("00", "2015-16", 5000 + i, float(x), float(y), float(z)))
+    for i in range(40):
+        x, y, z = rng.normal(0.0, 3.0, 3)
+        rows.append(("00", "2016-17", 9000 + i, float(x), float(y), float(z)))
+    rows.append(("10", "2016-17", 1, 0.0, 0.0, 0.0))
+    rows.append(("10", "2016-17", 2, 0.0, 0.0, 0.0))
+    rows.append(("10", "2017-18", 2, 1.0, 0.0, 0.0))
+    points = spark.createDataFrame(rows, "league_id string, season string, personId bigint, z_ppg double, z_rpg double, z_apg double")
+    got = similarity.nearest_seasons(points, dense_cell=64).toPandas()
+    got_rows = sorted((r.league_id, r.season, int(r.personId), int(r.rank), r.other_season, int(r.other_personId),
+                       round(float(r.distance), 9)) for r in got.itertuples(index=False))
+    assert got_rows == _brute_force_neighbours(points.toPandas())
+
+
 def test_margin_from_box_model_matches_least_squares(spark, small):
     got = {r.term: r for r in models.margin_from_box_model(small["team_box_trad"]).collect()}
     data = models.box_factors(small["team_box_trad"]).toPandas().dropna()
