@@ -75,9 +75,11 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
 
     Rows are range-partitioned on the order, sorted within each partition, and numbered locally; each
     partition's start offset comes from a tiny per-partition count table (one row per partition), which is
-    broadcast. Rows equal in every order column are interchangeable."""
+    broadcast. Rows equal in every order column are interchangeable, so a hash of the whole row is the last
+    sort key: a value shared by many rows is then spread over several range partitions instead of one task."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [*order, F.xxhash64(*[F.col(c) for c in df.columns])]
     ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

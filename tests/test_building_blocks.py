@@ -11,7 +11,7 @@ from courtline.functions.dates import parse_iso_timestamp, soft_parse_dates
 from courtline.functions.keys import normalize_key
 from courtline.functions.seasons import expand_season_spec, season_labels, season_spec_is_valid
 from courtline.operators.cleaning import append_with_drift, clean_for_bi, drop_exact_duplicates, lead_columns
-from courtline.operators.numbering import add_game_numbers
+from courtline.operators.numbering import add_game_numbers, global_position
 from courtline.sources.csv_io import read_csv, read_keyed_csv, write_csv
 from courtline.sources.store import read_or_empty
 
@@ -92,6 +92,18 @@ def test_game_numbers_with_ties_and_undated(spark):
         assert got == {k: (None, None) if v[0] is None else (v[0] + offset, v[1] + offset) for k, v in want.items()}
 
 
+def test_global_position_numbers_a_hot_order_value_across_tasks(spark):
+    # Most rows share one order value; a few sort before and after it, and some rows repeat exactly.
+    rows = [(5, i % 97) for i in range(4000)] + [(1, 0), (1, 0), (9, 3), (None, 2)]
+    df = spark.createDataFrame(rows, "k int, v int")
+    got = global_position(df, [F.asc_nulls_last("k")], partitions=8).withColumn("_task", F.spark_partition_id())
+    out = got.toPandas()
+    assert sorted(out.position) == list(range(1, len(rows) + 1))
+    by_pos = out.sort_values("position")
+    assert list(by_pos.k.iloc[:2]) == [1, 1] and by_pos.k.iloc[-2] == 9 and by_pos.k.isna().iloc[-1]
+    assert out.groupby("_task").size().max() < len(rows) / 2
+
+
 def test_exact_duplicates_keep_rows_that_differ(spark):
     df = spark.createDataFrame([("001", 10), ("001", 10), ("001", 12), ("002", None), ("002", None)], "gameId string, points long")
     assert drop_exact_duplicates(df).count() == 3
