@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from courtline.operators.players import played_lines, player_season_totals
 from courtline.operators.quality import latest_team_lines
 from courtline.operators.ratings import counted_games
+from courtline.sources.workspace import ensure_checkpoint_dir
 
 FORM_GAMES = 10
 FORM_FEATURES = ("home_win_share", "home_margin", "away_win_share", "away_margin")
@@ -169,6 +170,7 @@ def player_role_clusters(player_box_trad: DataFrame, player_box_adv: DataFrame,
         "league_id", "season", "personId", "games", "minutes",
         (F.col("points") * per36).alias("pts36"), (F.col("rebounds") * per36).alias("reb36"), (F.col("assists") * per36).alias("ast36"),
     ).join(adv, ["league_id", "season", "personId"], "left").na.fill(0.0, subset=["usage", "ast_pct", "reb_pct"])
+    ensure_checkpoint_dir(seasons.sparkSession)
     seasons = seasons.checkpoint()
     found = seasons.count()
     if found == 0:

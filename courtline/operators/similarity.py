@@ -25,13 +25,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.operators.players import player_season_totals
+from courtline.sources.workspace import ensure_checkpoint_dir
 
 FEATURES = ("ppg", "rpg", "apg")
 NEIGHBOURS = 5
 START_CELL = 0.25
 # Most candidate seasons a first-round cell may hold before the first cell size is halved.
 DENSE_CELL = 256
-# Fewest halvings of the first cell size give up at (cells of 0.25 / 2**30 standard deviations).
+# The first cell size is halved at most this many times (down to 0.25 / 2**30 standard deviations).
 MAX_HALVINGS = 30
 _OFFSETS = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
 _VECTOR = ("league_id", *[f"z_{f}" for f in FEATURES])
@@ -82,6 +83,7 @@ def nearest_seasons(points: DataFrame, k: int = NEIGHBOURS, start_cell: float =
                     dense_cell: int = DENSE_CELL) -> DataFrame:
     """For each row of `points` (league_id, season, personId, z_ppg, z_rpg, z_apg), its k nearest rows of the
     same league with another personId, nearest first, ties by personId then season."""
+    ensure_checkpoint_dir(points.sparkSession)
     points = points.checkpoint()
     candidates = candidate_seasons(points, k).checkpoint()
     spread = points.agg(*[(F.max(f"z_{f}") - F.min(f"z_{f}")).alias(f) for f in FEATURES]).first()

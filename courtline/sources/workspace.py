@@ -23,3 +23,13 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared root (created by whoever writes to it first)."""
     return f"{shared_root(spark)}/courtline/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The folder `DataFrame.checkpoint()` writes to: the context's, or else the session's shared folder."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{shared_root(spark)}/courtline/checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
