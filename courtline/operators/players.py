@@ -145,6 +145,24 @@ def player_usage_trend(player_box_adv: DataFrame, game_log: DataFrame, games: in
         F.avg("trueShootingPercentage").over(frame).alias("avg_true_shooting"),
     )
 
+
+HIGH_SCORING_GAME = 20
+
+
+def player_scoring_consistency(player_box_trad: DataFrame, min_games: int = 10) -> DataFrame:
+    """Per player-season with at least `min_games` played games: mean and population standard deviation of
+    points, their ratio (the coefficient of variation, null when the mean is 0) and the games of 20 points or
+    more. One partial-then-final aggregation on the player-season key, which the line reduction has clustered."""
+    lines = played_lines(player_box_trad)
+    stats = lines.groupBy(*PLAYER_SEASON_KEY).agg(
+        F.count(F.lit(1)).alias("games"), F.avg("points").alias("mean_points"),
+        F.stddev_pop("points").alias("sd_points"),
+        F.count_if(F.col("points") >= HIGH_SCORING_GAME).alias("games_20_plus"),
+    ).where(F.col("games") >= min_games)
+    return stats.select(
+        "*", F.when(F.col("mean_points") > 0, F.col("sd_points") / F.col("mean_points")).alias("cv_points")
+    )
+
 @F.pandas_udf(T.StringType())
 def clean_display_name(names: pd.Series) -> pd.Series:
     """White space trimmed at both ends and collapsed inside, accents composed (NFC)."""
@@ -243,3 +261,11 @@ FROM l LEFT JOIN d ON d.league_id = l.league_id AND d.gameId = l.gameId
 WINDOW w AS (PARTITION BY l.league_id, l.season, l.season_type, l.personId
              ORDER BY d.game_date ASC NULLS LAST, l.gameId, l.teamId ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
 """
+
+PLAYER_SCORING_CONSISTENCY_SQL = f"""
+WITH l AS (SELECT * FROM ({LATEST_PLAYER_LINES}) WHERE personId <> 0 AND {PLAYED}),
+s AS (SELECT league_id, season, season_type, personId, count(*) AS games, avg(points) AS mean_points,
+             stddev_pop(points) AS sd_points, count(*) FILTER (WHERE points >= 20) AS games_20_plus
+      FROM l GROUP BY ALL HAVING count(*) >= 10)
+SELECT *, CASE WHEN mean_points > 0 THEN sd_points / mean_points END AS cv_points FROM s
+"""

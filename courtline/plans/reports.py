@@ -136,6 +136,10 @@ def player_usage_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return players.player_usage_trend(_t(spark, tables_dir, "player_box_adv"), _t(spark, tables_dir, GAME_LOG))
 
 
+def player_scoring_consistency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return players.player_scoring_consistency(_t(spark, tables_dir, "player_box_trad"))
+
+
 def player_directory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return players.player_directory(_t(spark, tables_dir, PLAYERS))
 
@@ -166,6 +170,10 @@ def team_efficiency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return boxscores.team_efficiency(_t(spark, tables_dir, "team_box_adv"))
 
 
+def team_pace_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return boxscores.team_pace_trend(_t(spark, tables_dir, "team_box_adv"), _t(spark, tables_dir, GAME_LOG))
+
+
 def margin_from_box_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.margin_from_box_model(_t(spark, tables_dir, "team_box_trad"))
 
