@@ -214,6 +214,21 @@ class LoadSpec:
         )
 
 
+DATASET_INDEX = "_dataset"
+PENDING_SCHEMA = T.StructType([T.StructField(STORE_KEY, T.StringType()), T.StructField(DATASET_INDEX, T.IntegerType())])
+
+
+def count_in_one_job(frames: Sequence[DataFrame]) -> tuple[int, ...]:
+    """Row counts of several DataFrames from a single job: each is tagged, all are unioned, and the counts per
+    tag (as many rows as frames) are collected."""
+    tagged = None
+    for i, df in enumerate(frames):
+        part = df.select(F.lit(i).alias("_frame"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    got = {r["_frame"]: r["count"] for r in tagged.groupBy("_frame").count().collect()}
+    return tuple(int(got.get(i, 0)) for i in range(len(frames)))
+
+
 def load_datasets(
     spark: SparkSession, game_log: DataFrame, payloads: DataFrame, specs: Sequence[LoadSpec], run_dir: str
 ) -> dict[str, LoadResult]:
@@ -228,22 +243,21 @@ def load_datasets(
     """
     for spec in specs:
         check_dataset(spec.mode, spec.grain)
-    pending_paths = []
+    # Every dataset's pending ids in one write, one partition folder per dataset.
+    tagged = None
     for k, spec in enumerate(specs):
         stored_ids = spec.store.stored_ids(spark)
         pending = pending_ids(requested_ids(game_log, spec.league, spec.seasons, spec.segment), stored_ids)
         if spec.resume_from is not None:
             scoped = select_scope(game_log, spec.league, spec.seasons, spec.segment)
             pending = resume_cut(pending, scoped, spec.resume_from)
-        path = f"{run_dir}/pending/{k:03d}"
-        pending.write.mode("overwrite").parquet(path)
-        pending_paths.append(path)
-
-    all_pending = None
-    for spec, path in zip(specs, pending_paths):
-        ids = spark.read.parquet(path).select(F.lit(spec.mode).alias("_mode"), STORE_KEY)
-        all_pending = ids if all_pending is None else all_pending.unionByName(ids)
-    all_pending = all_pending.distinct()
+        pending = pending.select(STORE_KEY, F.lit(k).alias(DATASET_INDEX))
+        tagged = pending if tagged is None else tagged.unionByName(pending)
+    pending_root = f"{run_dir}/pending"
+    tagged.write.mode("overwrite").partitionBy(DATASET_INDEX).parquet(pending_root)
+    written = spark.read.schema(PENDING_SCHEMA).parquet(pending_root)
+    modes_by_index = F.element_at(F.array(*[F.lit(s.mode) for s in specs]), F.col(DATASET_INDEX) + 1)
+    all_pending = written.select(modes_by_index.alias("_mode"), STORE_KEY).distinct()
     pending_rows = all_pending.count()
     ids = broadcast_if_small(all_pending, pending_rows)
     modes = sorted({s.mode for s in specs})
@@ -256,8 +270,8 @@ def load_datasets(
     all_outcomes = spark.read.parquet(outcomes_path)
 
     results = {}
-    for k, (spec, path) in enumerate(zip(specs, pending_paths)):
-        pending = spark.read.parquet(path)
+    for k, spec in enumerate(specs):
+        pending = written.where(F.col(DATASET_INDEX) == k).select(STORE_KEY)
         outcomes = (
             all_outcomes.where((F.col("mode") == spec.mode) & (F.col("grain") == spec.grain))
             .join(pending, all_outcomes["request_id"] == pending[STORE_KEY], "left_semi")
@@ -265,11 +279,11 @@ def load_datasets(
         )
         stored = spec.store.read(spark)
         scoped_stored = stored.where(spec.in_scope()) if spec.count_scope else stored
-        counts = (
-            scoped_stored.select(F.col(STORE_KEY).cast("string")).distinct().count(),
-            pending.count(),
-            outcomes.where(F.col("usable") > 0).count(),
-        )
+        counts = count_in_one_job([
+            scoped_stored.select(F.col(STORE_KEY).cast("string").alias(STORE_KEY)).distinct(),
+            pending,
+            outcomes.where(F.col("usable") > 0).select("request_id"),
+        ])
         failures_path = f"{run_dir}/failures/{k:03d}"
         failures(pending, outcomes).write.mode("overwrite").parquet(failures_path)
         spec.store.append(ordered_like(new_rows(outcomes, spec.mode, spec.grain), dataset_columns(spec.mode, spec.grain)))
