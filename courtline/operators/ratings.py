@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.dates import parse_iso_timestamp
+from courtline.functions.reference_sql import LATEST_TEAM_GAMES, iso_timestamp
 from courtline.operators.team_games import game_pairs, is_away, is_home, latest_team_games
 from courtline.functions.shipping import ship_with_jobs
 
@@ -48,6 +49,15 @@ def counted_games(game_log: DataFrame) -> DataFrame:
     return games.where(F.col("game_date").isNotNull())
 
 
+def home_court_edge(game_log: DataFrame) -> DataFrame:
+    """Per league, segment and season: counted games, home wins, the home win share and the mean home points
+    margin, a league-level trend of home advantage. One partial-then-final aggregation over counted games."""
+    return counted_games(game_log).groupBy("league_id", "season_type", "SEASON_ID").agg(
+        F.count(F.lit(1)).alias("games"), F.sum("home_won").cast("long").alias("home_wins"),
+        F.avg("home_won").alias("home_win_pct"), F.avg(F.col("home_pts") - F.col("away_pts")).alias("mean_home_margin"),
+    )
+
+
 ELO_SCHEMA = (
     "league_id string, season_type string, SEASON_ID string, GAME_ID string, TEAM_ID bigint, "
     "elo_before double, elo_after double"
@@ -193,3 +203,25 @@ def win_graph_rank(game_log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("double").alias("w")
     )
     return edges.groupBy("league_id", "SEASON_ID", "season_type").applyInPandas(_rank_season, RANK_SCHEMA)
+
+
+# DuckDB reference SQL over the landed tables (views named after them), used by the tests.
+
+COUNTED_GAMES = f"""
+WITH tg AS ({LATEST_TEAM_GAMES}),
+two AS (SELECT league_id, season_type, GAME_ID FROM tg GROUP BY ALL HAVING count(*) = 2)
+SELECT h.league_id, h.season_type, h.GAME_ID, h.SEASON_ID, {iso_timestamp('h.GAME_DATE')} AS game_date,
+       h.TEAM_ID AS home_team_id, a.TEAM_ID AS away_team_id, h.PTS AS home_pts, a.PTS AS away_pts,
+       (h.WL = 'W')::INT AS home_won
+FROM tg h JOIN two USING (league_id, season_type, GAME_ID)
+JOIN tg a ON a.league_id = h.league_id AND a.season_type = h.season_type AND a.GAME_ID = h.GAME_ID
+         AND a.TEAM_ID <> h.TEAM_ID
+WHERE coalesce(contains(h.MATCHUP, ' vs. '), false) AND coalesce(contains(a.MATCHUP, ' @ '), false)
+  AND ((h.WL = 'W' AND a.WL = 'L') OR (h.WL = 'L' AND a.WL = 'W'))
+"""
+
+HOME_COURT_EDGE_SQL = f"""
+SELECT league_id, season_type, SEASON_ID, count(*) AS games, sum(home_won)::BIGINT AS home_wins,
+       avg(home_won) AS home_win_pct, avg(home_pts - away_pts) AS mean_home_margin
+FROM ({COUNTED_GAMES}) WHERE game_date IS NOT NULL GROUP BY ALL
+"""

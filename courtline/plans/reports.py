@@ -94,6 +94,10 @@ def close_game_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return team_games.close_game_split(_t(spark, tables_dir, GAME_LOG))
 
 
+def home_court_edge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.home_court_edge(_t(spark, tables_dir, GAME_LOG))
+
+
 def elo_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.elo_ratings(_t(spark, tables_dir, GAME_LOG))
 
