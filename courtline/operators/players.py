@@ -163,6 +163,22 @@ def player_scoring_consistency(player_box_trad: DataFrame, min_games: int = 10)
         "*", F.when(F.col("mean_points") > 0, F.col("sd_points") / F.col("mean_points")).alias("cv_points")
     )
 
+
+def minutes_share(player_box_trad: DataFrame) -> DataFrame:
+    """Rotation report: per team-season, each player's played games and minutes (from MM:SS clocks) and their
+    share of all minutes the team's players logged. The per-player sums reuse the line reduction's player
+    partitioning; the team total is one window over the team-season, a group bounded by the roster."""
+    lines = played_lines(player_box_trad)
+    per_player = lines.groupBy("league_id", "season", "season_type", "teamId", "personId").agg(
+        F.count(F.lit(1)).alias("games"), F.coalesce(F.sum(clock_seconds(F.col("minutes"))), F.lit(0)).alias("_seconds"),
+    )
+    team = Window.partitionBy("league_id", "season", "season_type", "teamId")
+    return per_player.select(
+        "league_id", "season", "season_type", "teamId", "personId", "games",
+        (F.col("_seconds") / 60.0).alias("minutes"),
+        F.try_divide(F.col("_seconds").cast("double"), F.sum("_seconds").over(team)).alias("minutes_share"),
+    )
+
 @F.pandas_udf(T.StringType())
 def clean_display_name(names: pd.Series) -> pd.Series:
     """White space trimmed at both ends and collapsed inside, accents composed (NFC)."""
@@ -269,3 +285,14 @@ s AS (SELECT league_id, season, season_type, personId, count(*) AS games, avg(po
       FROM l GROUP BY ALL HAVING count(*) >= 10)
 SELECT *, CASE WHEN mean_points > 0 THEN sd_points / mean_points END AS cv_points FROM s
 """
+
+MINUTES_SHARE_SQL = f"""
+WITH l AS (SELECT * FROM ({LATEST_PLAYER_LINES}) WHERE personId <> 0 AND {PLAYED}),
+p AS (SELECT league_id, season, season_type, teamId, personId, count(*) AS games,
+             coalesce(sum({CLOCK_SECONDS}), 0) AS secs
+      FROM l GROUP BY ALL)
+SELECT league_id, season, season_type, teamId, personId, games, secs / 60.0 AS minutes,
+       CASE WHEN sum(secs) OVER (PARTITION BY league_id, season, season_type, teamId) <> 0
+            THEN secs::DOUBLE / sum(secs) OVER (PARTITION BY league_id, season, season_type, teamId) END AS minutes_share
+FROM p
+"""

@@ -144,6 +144,10 @@ def player_scoring_consistency_job(spark: SparkSession, tables_dir: str) -> Data
     return players.player_scoring_consistency(_t(spark, tables_dir, "player_box_trad"))
 
 
+def minutes_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return players.minutes_share(_t(spark, tables_dir, "player_box_trad"))
+
+
 def player_directory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return players.player_directory(_t(spark, tables_dir, PLAYERS))
 
