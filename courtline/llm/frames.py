@@ -17,6 +17,8 @@ ship_with_jobs(__name__)
 
 #: Bytes of text that a Python task works on at once; bounds its memory whatever the length of the texts.
 SLICE_BYTES = 16 << 20
+#: Rows that are compressed or read back between two results of a task.
+PACKED_ROWS = 500
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,6 +76,36 @@ def with_arrow_columns(
     return df.select(*[F.col(f"`{c}`") for c in passed], F.col(f"`{column}`").alias(source)).mapInArrow(run, schema)
 
 
+def packed(df: DataFrame, text: str = "text") -> DataFrame:
+    """Put `packed`, the compressed text, in the place of the text, before rows that carry it are moved."""
+    def compute(column: pa.Array) -> Iterator[list[list]]:
+        import zstandard
+
+        compress = zstandard.ZstdCompressor(3).compress
+        for start in range(0, len(column), PACKED_ROWS):
+            yield [[None if t.as_py() is None else compress(t.as_py().encode()) for t in column.slice(start, PACKED_ROWS)]]
+
+    return with_arrow_columns(df, text, {"packed": T.BinaryType()}, compute, keep=False)
+
+
+def unpack(column: pa.Array) -> Iterator[list[bytes | None]]:
+    """The texts' UTF-8 bytes, some rows at a time."""
+    import zstandard
+
+    decompress = zstandard.ZstdDecompressor().decompress
+    for start in range(0, len(column), PACKED_ROWS):
+        yield [None if p.as_py() is None else decompress(p.as_py()) for p in column.slice(start, PACKED_ROWS)]
+
+
+def unpacked(df: DataFrame, text: str = "text") -> DataFrame:
+    """Put the text back in the place of `packed`."""
+    def compute(column: pa.Array) -> Iterator[list[list]]:
+        for texts in unpack(column):
+            yield [[None if t is None else t.decode() for t in texts]]
+
+    return with_arrow_columns(df, "packed", {text: T.StringType()}, compute, keep=False)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """The same rows, read back from a table in the shared folder, so that nothing before it runs again."""
     path = fresh_dir(df.sparkSession, name)

@@ -72,14 +72,17 @@ def with_next(df: DataFrame, key: str, carried: list[str], into: str = "next") -
         lambda acc, step: F.when(F.get(bounds, acc + step - 1) <= k, acc + step).otherwise(acc))
     df = df.withColumn(digest, F.xxhash64(*carried))
     df = df.withColumn(stretch, F.when(k.isNull(), -1 - F.pmod(digest, F.lit(count))).otherwise(at))
-    order = Window.partitionBy(stretch).orderBy(F.desc_nulls_last(key), digest)
+    order = Window.partitionBy(stretch).orderBy(F.desc_nulls_last(key), F.desc(digest))
     row = F.struct(*carried)
-    walked = df.withColumn(into, F.lead(row).over(order)).withColumn("\0number", F.row_number().over(order))
-    heads = walked.where(F.col("\0number") == 1).select(F.col(stretch).alias("\0head"), row.alias("\0first"))
-    following = df.select(stretch).distinct().withColumn("\0head", F.coalesce(
-        F.lead(stretch).over(Window.orderBy(F.desc(stretch))), F.max(stretch).over(Window.partitionBy())))
-    ends = walked.where(F.col(into).isNull()).join(following, stretch).join(heads, "\0head").withColumn(into, F.col("\0first"))
+    walked = df.withColumn(into, F.lead(row).over(order))
+    # The first row of each stretch: found by key and digest alone, then fetched without moving other texts.
+    top = F.struct(k.alias("key"), F.col(digest).alias("digest"))
+    tops = df.groupBy(stretch).agg(F.max(top).alias("top"))
+    before = tops.select(F.col("top"), F.coalesce(
+        F.lag(stretch).over(Window.orderBy(F.desc(stretch))), F.min(stretch).over(Window.partitionBy())).alias("before"))
+    first = df.withColumn("top", top).join(F.broadcast(before), "top").select(F.col("before").alias(stretch), row.alias("\0first")).dropDuplicates([stretch])
     own = [c for c in walked.columns if not c.startswith("\0")]
+    ends = walked.where(F.col(into).isNull()).join(first, stretch).withColumn(into, F.col("\0first"))
     return walked.where(F.col(into).isNotNull()).select(*own).unionByName(ends.select(*own))
 
 
@@ -87,6 +90,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint beside that of an edited copy, whose second half is the start of the next
     document, and how alike they find it to that copy and to the next document."""
     docs = with_tree(documents(spark, tables_dir).select("doc_id", text_of().alias("text")))
+    docs = docs.withColumn("tree", F.struct("tree.root", "tree.pieces"))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.left("text", F.length("text") - half), F.left("next.text", half))
     pairs = with_next(docs, "doc_id", ["text", "tree"]).select(
