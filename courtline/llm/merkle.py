@@ -72,18 +72,17 @@ def with_next(df: DataFrame, key: str, carried: list[str], into: str = "next") -
         lambda acc, step: F.when(F.get(bounds, acc + step - 1) <= k, acc + step).otherwise(acc))
     df = df.withColumn(digest, F.xxhash64(*carried))
     df = df.withColumn(stretch, F.when(k.isNull(), -1 - F.pmod(digest, F.lit(count))).otherwise(at))
-    order = Window.partitionBy(stretch).orderBy(F.desc_nulls_last(key), F.desc(digest))
-    row = F.struct(*carried)
-    walked = df.withColumn(into, F.lead(row).over(order))
-    # The first row of each stretch: found by key and digest alone, then fetched without moving other texts.
+    # The first row of each stretch, found by key and digest alone, is also put at the end of the stretch before it.
     top = F.struct(k.alias("key"), F.col(digest).alias("digest"))
-    tops = df.groupBy(stretch).agg(F.max(top).alias("top"))
-    before = tops.select(F.col("top"), F.coalesce(
-        F.lag(stretch).over(Window.orderBy(F.desc(stretch))), F.min(stretch).over(Window.partitionBy())).alias("before"))
-    first = df.withColumn("top", top).join(F.broadcast(before), "top").select(F.col("before").alias(stretch), row.alias("\0first")).dropDuplicates([stretch])
-    own = [c for c in walked.columns if not c.startswith("\0")]
-    ends = walked.where(F.col(into).isNull()).join(first, stretch).withColumn(into, F.col("\0first"))
-    return walked.where(F.col(into).isNotNull()).select(*own).unionByName(ends.select(*own))
+    tops = df.groupBy(stretch).agg(F.max(top).alias("\0top"))
+    before = tops.select("\0top", F.coalesce(
+        F.lag(stretch).over(Window.orderBy(F.desc(stretch))), F.min(stretch).over(Window.partitionBy())).alias("\0before"))
+    places = F.array_compact(F.array(stretch, "\0before"))
+    own = [F.col(f"`{c}`") for c in df.columns if not c.startswith("\0") and c != into]
+    placed = df.withColumn("\0top", top).join(F.broadcast(before), "\0top", "left").select(
+        *own, digest, F.posexplode(places).alias("\0guest", stretch))
+    order = Window.partitionBy(stretch).orderBy("\0guest", F.desc_nulls_last(key), F.desc(digest))
+    return placed.withColumn(into, F.lead(F.struct(*carried)).over(order)).where(F.col("\0guest") == 0).select(*own, into)
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
