@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ ship_with_jobs(__name__)
 SLICE_BYTES = 16 << 20
 #: Rows that are compressed or read back between two results of a task.
 PACKED_ROWS = 500
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,8 +108,24 @@ def unpacked(df: DataFrame, text: str = "text") -> DataFrame:
     return with_arrow_columns(df, "packed", {text: T.StringType()}, compute, keep=False)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within it Spark deletes what a query has shuffled as soon as the query ends, so jobs of many steps need the disk
+    of their largest step alone."""
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """The same rows, read back from a table in the shared folder, so that nothing before it runs again."""
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with freeing_shuffles(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

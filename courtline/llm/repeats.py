@@ -7,7 +7,8 @@ marked. Documents of any length take the same few steps."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline.functions.shipping import ship_with_jobs
-from courtline.llm.frames import documents, packed, text_of, unpack, with_arrow_columns
+from courtline.llm.frames import documents, packed, text_of, unpack, with_arrow_columns, written
 from courtline.llm.words import mixed, with_row_key
 
 ship_with_jobs(__name__)
 
 LENGTH = 50
-GRAM = 8
+GRAM = 16
 #: Windows of a stretch at most, and bytes of text that a task cuts into stretches at once.
 STRETCH = 64
 CUT_BYTES = 4 << 20
+#: The windows are compared in so many goes, by their gram; only one go's stretches take disk at a time.
+GOES = 2
 NO_ID = (1 << 63) - 1
 _STRETCHES = T.StructType([
     T.StructField("gram", T.LongType()), T.StructField("turn", T.LongType()), T.StructField("row", T.BinaryType()),
@@ -39,52 +42,68 @@ def at_each_byte(data: np.ndarray) -> np.ndarray:
     return np.ndarray((max(0, len(data) - 7),), "<u8", data.tobytes(), strides=(1,)).astype(np.uint64)
 
 
+def window_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the LENGTH bytes from each start on: differences of one running sum over all bytes."""
+    base = 0x9E3779B97F4A7C15
+    values = np.random.default_rng(0).integers(0, 1 << 64, 256, np.uint64)
+    up, down = (np.cumprod(np.r_[np.uint64(1), np.full(len(data), b, np.uint64)]) for b in (base, pow(base, -1, 1 << 64)))
+    running = np.r_[np.uint64(0), np.cumsum(values[data] * up[:-1])]
+    return (running[starts + LENGTH] - running[starts]) * down[starts]
+
+
 def stretches(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All texts' bytes, and of each stretch the text, its first and last window in those bytes, and the gram hash."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     count = max(0, len(data) - LENGTH + 1)
-    least, span = mixed(at_each_byte(data)), 1
+    eight = at_each_byte(data)
+    least, span = mixed(mixed(eight[: max(0, len(eight) - 8)]) + eight[8:]), 1
     grams = LENGTH - GRAM + 1
     while 2 * span <= grams:
         least, span = np.minimum(least[: len(least) - span], least[span:]), 2 * span
     least = np.minimum(least[:count], least[grams - span : grams - span + count])
-    text = np.repeat(np.arange(len(texts)), lengths)[:count]
-    whole = np.arange(count) + LENGTH <= np.cumsum(lengths)[text]
+    whole = np.ones(count, bool)
+    for end in np.cumsum(lengths)[:-1].tolist():
+        whole[max(0, end - LENGTH + 1) : end] = False
     places = np.flatnonzero(whole)
     if not len(places):
         return data, *[np.array([], np.int64)] * 4
-    new = np.r_[True, (np.diff(least[places]) != 0) | (np.diff(places) != 1) | (np.diff(text[places]) != 0)]
-    group = np.cumsum(new) - 1
-    new |= (np.arange(len(places)) - np.flatnonzero(new)[group]) % STRETCH == 0
+    new = np.r_[True, (np.diff(least[places]) != 0) | (np.diff(places) != 1)]
+    starts = np.flatnonzero(new)
+    new |= (np.arange(len(places)) - np.repeat(starts, np.diff(np.r_[starts, len(places)]))) % STRETCH == 0
     first = places[new]
     last = places[np.r_[np.flatnonzero(new)[1:], len(places)] - 1]
-    return data, text[first], first, last, least[first].view(np.int64)
-
-
-def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches of documents given as (turn, row, text)."""
-    for batch in batches:
-        turns, rows = batch.column(0).to_numpy(), batch.column(1)
-        start = 0
-        while start < len(batch):
-            texts, size = [], 0
-            while start + len(texts) < len(batch) and (not texts or size < CUT_BYTES):
-                texts.append((batch.column(2)[start + len(texts)].as_py() or "").encode())
-                size += len(texts[-1])
-            data, text, first, last, gram = stretches(texts)
-            begins = np.cumsum([0, *map(len, texts[:-1])])
-            sizes = last - first + LENGTH
-            for a in range(0, len(first), 200_000):
-                n = sizes[a : a + 200_000]
-                ends = np.cumsum(n)
-                picked = data[np.repeat(first[a : a + 200_000] - (ends - n), n) + np.arange(ends[-1])]
-                parts = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(np.r_[0, ends].astype(np.int32)), pa.py_buffer(picked)])
-                t = text[a : a + 200_000]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram[a : a + 200_000]), pa.array(turns[start + t]), rows.take(pa.array(start + t)),
-                     pa.array(first[a : a + 200_000] - begins[t]), parts], names=_STRETCHES.names)
-            start += len(texts)
+    return data, np.searchsorted(np.cumsum(lengths), first, "right"), first, last, least[first].view(np.int64)
+
+
+def cutter(go: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Makes the stretches of one go out of documents given as (turn, row, text)."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            turns, rows = batch.column(0).to_numpy(), batch.column(1)
+            start = 0
+            while start < len(batch):
+                texts, size = [], 0
+                while start + len(texts) < len(batch) and (not texts or size < CUT_BYTES):
+                    texts.append((batch.column(2)[start + len(texts)].as_py() or "").encode())
+                    size += len(texts[-1])
+                data, *found = stretches(texts)
+                mine = found[3] % GOES == go
+                text, first, last, gram = (x[mine] for x in found)
+                begins = np.cumsum([0, *map(len, texts[:-1])])
+                sizes = last - first + LENGTH
+                for a in range(0, len(first), 200_000):
+                    n = sizes[a : a + 200_000]
+                    ends = np.cumsum(n)
+                    picked = data[np.repeat(first[a : a + 200_000] - (ends - n), n) + np.arange(ends[-1])]
+                    parts = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(np.r_[0, ends].astype(np.int32)), pa.py_buffer(picked)])
+                    t = text[a : a + 200_000]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(gram[a : a + 200_000]), pa.array(turns[start + t]), rows.take(pa.array(start + t)),
+                         pa.array(first[a : a + 200_000] - begins[t]), parts], names=_STRETCHES.names)
+                start += len(texts)
+
+    return cut
 
 
 def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,8 +111,7 @@ def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Windows seen are kept for one gram at a time, each once, so copies take no memory.
     """
-    seen = np.zeros((0, 3), np.uint64)  # two hashes of a window and the turn of its first document
-    open_gram = None
+    seen, seen_turns, open_gram = np.array([], np.uint64), np.array([], np.int64), None
     for batch in batches:
         if not len(batch):
             continue
@@ -102,27 +120,26 @@ def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = np.frombuffer(parts.buffers()[1], np.int32, len(parts) + 1, 4 * parts.offset).astype(np.int64)
         data = np.frombuffer(parts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
         offsets = offsets - offsets[0]
-        windows = np.diff(offsets) - LENGTH + 1
-        owner = np.repeat(np.arange(len(parts)), windows)
-        place = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
-        at = offsets[owner] + place
-        eight = at_each_byte(data)
-        keys = np.zeros((2, len(at)), np.uint64)
-        for i in [*range(0, LENGTH - 7, 8), LENGTH - 8]:
-            keys[0], keys[1] = mixed(keys[0] + eight[at + i]), mixed(keys[1] ^ eight[at + i]) + np.uint64(i)
-        carried = len(seen) if open_gram == gram[0] else 0
-        a, b = (np.concatenate([seen[:carried, i], keys[i]]) for i in (0, 1))
-        when = np.concatenate([seen[:carried, 2], turn[owner].astype(np.uint64)])
-        order = np.lexsort([when, b, a])
-        new = np.r_[True, (np.diff(a[order]) != 0) | (np.diff(b[order]) != 0)]
-        first = np.empty(len(order), np.uint64)
-        first[order] = when[order][new][np.cumsum(new) - 1]
-        known = (first < when)[carried:]
+        if open_gram != gram[0]:
+            seen, seen_turns = seen[:0], seen_turns[:0]
         open_gram = gram[-1]
-        keep = order[new]
-        keep = keep[(keep >= carried) & (gram[owner[np.maximum(keep - carried, 0)]] == open_gram) | (keep < carried) & (gram[0] == open_gram)]
-        seen = np.stack([a[keep], b[keep], when[keep]], axis=1)
-        hit = np.flatnonzero(known)
+        # A gram that stands in one stretch alone has nothing to be compared with.
+        as_next = gram[1:] == gram[:-1]
+        met = np.r_[as_next, True] | np.r_[len(seen) > 0, as_next]
+        rows = np.flatnonzero(met)
+        windows = np.diff(offsets)[rows] - LENGTH + 1
+        owner = np.repeat(rows, windows)
+        place = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+        own = mixed(window_hashes(data, offsets[owner] + place) + gram[owner].view(np.uint64))
+        keys, turns = np.concatenate([seen, own]), np.concatenate([seen_turns, turn[owner]])
+        order = np.argsort(keys)
+        new = np.flatnonzero(np.r_[True, np.diff(keys[order]) != 0])
+        least = np.minimum.reduceat(turns[order], new)
+        first = np.empty(len(order), np.int64)
+        first[order] = np.repeat(least, np.diff(np.r_[new, len(order)]))
+        hit = np.flatnonzero((first < turns)[len(seen) :])
+        of_open = np.r_[np.full(len(seen), gram[0] == open_gram), gram[owner] == open_gram][order[new]]
+        seen, seen_turns = keys[order[new]][of_open], least[of_open]
         if len(hit):
             cut_at = np.r_[True, (np.diff(hit) != 1) | (np.diff(owner[hit]) != 0)]
             begin, end = hit[cut_at], hit[np.r_[np.flatnonzero(cut_at)[1:], len(hit)] - 1]
@@ -141,8 +158,10 @@ def without_earlier_passages(docs: DataFrame) -> DataFrame:
     row = F.to_binary(F.concat(F.lpad(F.hex("row.a"), 16, "0"), F.lpad(F.hex("row.b"), 16, "0")), F.lit("hex"))
     marked = with_row_key(docs, "row").withColumn("row", row)
     turns = marked.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("turn"), "row", text_of().alias("text"))
-    filed = turns.mapInArrow(cut, _STRETCHES).repartition("gram").sortWithinPartitions("gram", "turn")
-    ranges = filed.mapInArrow(mark, _MARKED).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
+    repeated = [
+        written(turns.mapInArrow(cutter(go), _STRETCHES).repartition("gram").sortWithinPartitions("gram", "turn").mapInArrow(mark, _MARKED), "repeats")
+        for go in range(GOES)]
+    ranges = reduce(DataFrame.unionByName, repeated).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
     both = packed(marked).join(ranges, "row", "left").withColumn("both", F.struct("packed", "ranges")).drop("packed", "ranges", "row")
 
     def compute(column: pa.StructArray) -> Iterator[list[list]]:
