@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.sources.workspace import ensure_checkpoint_dir
+from courtline.llm.frames import checkpointed
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -19,9 +19,8 @@ def components(edges: DataFrame) -> DataFrame:
     gathered: only their minimum is, and that is combined before rows move. Each round is written to the shared
     checkpoint folder, so a lost executor costs one round at most.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     ordered = edges.where("a IS NOT NULL AND b IS NOT NULL").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    links = ordered.distinct().checkpoint()  # a is never smaller than b
+    links = checkpointed(ordered.distinct())  # a is never smaller than b
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
@@ -29,10 +28,9 @@ def components(edges: DataFrame) -> DataFrame:
         raised = larger.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = raised.groupBy("a").agg(F.min("b").alias("low"))
         joined = raised.join(lowest, "a")
-        next_links = (
+        next_links = checkpointed(
             joined.select("a", F.col("low").alias("b")).union(joined.select("b", "low")).where("a <> b")
-            .union(links.where("a = b")).distinct().checkpoint()
-        )
+            .union(links.where("a = b")).distinct())
         changed = next_links.exceptAll(links).isEmpty() and links.exceptAll(next_links).isEmpty()
         links = next_links
         if changed:

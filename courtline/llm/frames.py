@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from courtline.functions.shipping import ship_with_jobs
 from courtline.sources.tables import read_table
-from courtline.sources.workspace import fresh_dir
+from courtline.sources.workspace import ensure_checkpoint_dir, fresh_dir
 
 ship_with_jobs(__name__)
 
@@ -129,3 +129,10 @@ def written(df: DataFrame, name: str) -> DataFrame:
     with freeing_shuffles(df.sparkSession):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The same rows from the shared checkpoint folder; Spark deletes them there when nothing refers to them any more."""
+    ensure_checkpoint_dir(df.sparkSession)
+    with freeing_shuffles(df.sparkSession):
+        return df.checkpoint()

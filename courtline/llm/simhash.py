@@ -17,8 +17,7 @@ from pyspark.sql import types as T
 
 from courtline.functions.shipping import ship_with_jobs
 from courtline.llm.components import components
-from courtline.llm.frames import documents, text_slices, with_arrow_columns
-from courtline.sources.workspace import ensure_checkpoint_dir
+from courtline.llm.frames import checkpointed, documents, text_slices, with_arrow_columns
 
 ship_with_jobs(__name__)
 
@@ -128,10 +127,9 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
     Rows that repeat both doc_id and text are one document. Null texts count as empty, and empty ones as copies of
     each other. Documents without a doc_id stay only if their group has no other, one of them.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     same = [F.xxhash64("doc_id", "text"), F.xxhash64("text", F.lit(1), "doc_id")]  # null ids and texts too
     marked = docs.select("*", same[0].alias("\0row"), same[1].alias("\0row2"))
-    prints = with_simhash(marked.select("doc_id", "\0row", "\0row2", "text"), "text", shingle_words, keep=False).checkpoint()
+    prints = checkpointed(with_simhash(marked.select("doc_id", "\0row", "\0row2", "text"), "text", shingle_words, keep=False))
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "\0row", "\0row2")
     groups = with_groups(prints.withColumn("rank", rank), max_bits, "rank")
     stay = groups.where("rank = component_id").select("\0row", "\0row2").distinct()
@@ -140,7 +138,6 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint and the smallest doc_id of its group of near copies."""
-    ensure_checkpoint_dir(spark)
-    prints = with_simhash(documents(spark, tables_dir).select("doc_id", "text"), keep=False).checkpoint()
+    prints = checkpointed(with_simhash(documents(spark, tables_dir).select("doc_id", "text"), keep=False))
     code = F.lower(F.lpad(F.hex("simhash"), 16, "0"))
     return with_groups(prints).select("doc_id", code.alias("fingerprint"), "component_id")
