@@ -87,8 +87,10 @@ def payload_schema(mode: str) -> T.StructType:
 
 
 def payload_is_object(payload: Column) -> Column:
-    """True when the text is a complete JSON object; false for truncated text, arrays, scalars and null."""
-    return F.coalesce(F.json_object_keys(payload).isNotNull(), F.lit(False))
+    """True when the text is one complete JSON object; false for truncated text, arrays, scalars, null, and text
+    with anything after the object, which would make it a list of one that doesn't parse."""
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(payload).isNotNull() & alone, F.lit(False))
 
 
 def parse_payload(payload: Column, mode: str) -> Column:

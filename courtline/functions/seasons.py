@@ -3,25 +3,11 @@ between the two years, both included, each labelled 'y-' plus (y + 1) mod 100 as
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Four ASCII digits, a hyphen, then two or four ASCII digits, with nothing before or after (not even a newline).
 SEASON_SPEC_PATTERN = r"\A([0-9]{4})-([0-9]{2}|[0-9]{4})\z"
-_PY_SPEC = re.compile(r"([0-9]{4})-([0-9]{2}|[0-9]{4})", re.ASCII)
-
-
-def expand_season_spec(spec: str) -> list[str]:
-    """Expand a literal spec given as a job parameter; an invalid spec is an error."""
-    m = _PY_SPEC.fullmatch(spec) if isinstance(spec, str) else None
-    if m is None:
-        raise ValueError(f"invalid season spec {spec!r}: expected 'YYYY-YY' or 'YYYY-ZZZZ'")
-    start, end = m.group(1), m.group(2)
-    if len(end) == 2:
-        return [spec]
-    return [f"{y}-{(y + 1) % 100:02d}" for y in range(int(start), int(end) + 1)]
 
 
 def season_spec_is_valid(spec: Column) -> Column:
@@ -43,3 +29,11 @@ def season_labels(spec: Column) -> Column:
         .when(F.length(end_text) == 2, F.array(spec))
         .otherwise(ranged)
     )
+
+
+def expand_season_spec(spec: str) -> list[str]:
+    """The season labels of a spec given as a job parameter; an invalid spec is an error."""
+    labels = SparkSession.active().sql("SELECT 1").select(season_labels(F.lit(spec).cast("string"))).first()[0]
+    if labels is None:
+        raise ValueError(f"invalid season spec {spec!r}: expected 'YYYY-YY' or 'YYYY-ZZZZ'")
+    return labels

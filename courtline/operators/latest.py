@@ -23,8 +23,3 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()
     return df.groupBy(*keys).agg(best).select(
         *[F.col(c) if c in keys else F.col("_best._row")[c].alias(c) for c in cols]
     )
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Rows equal in every column (nulls equal, text exact) kept once; column order unchanged."""
-    return df.dropDuplicates()

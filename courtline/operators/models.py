@@ -3,6 +3,8 @@ equations aggregated by Spark. Only fitted coefficients (a few numbers per leagu
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -65,25 +67,27 @@ def home_win_model(game_log: DataFrame) -> DataFrame:
         "label", F.col("home_won").cast("double")
     )
     lower = [0.0 if c == "home_win_share" else -np.inf for c in FORM_FEATURES]
-    scored = None
+    parts: list[DataFrame] = []
     for league in sorted(r["league_id"] for r in feats.select("league_id").distinct().collect()):
         train = data.where(F.col("_train") & (F.col("league_id") == league))
         test = data.where(~F.col("_train") & (F.col("league_id") == league))
         if train.select("label").distinct().count() < 2:
-            continue  # a league with one season, or one outcome, has nothing to learn from
+            # With one season, or one outcome, there is nothing to learn from but the rate itself.
+            rate = train.agg(F.avg("label")).first()[0]
+            parts.append(test.withColumn("p_home_win", F.lit(0.5 if rate is None else rate)))
+            continue
         model = LogisticRegression(
             regParam=0.0, maxIter=200,
             lowerBoundsOnCoefficients=DenseMatrix(1, len(lower), lower),
         ).fit(train)
-        part = model.transform(test)
-        scored = part if scored is None else scored.unionByName(part)
-    if scored is None:
+        parts.append(model.transform(test).withColumn("p_home_win", vector_to_array(F.col("probability"))[1]))
+    if not parts:
         return game_log.sparkSession.createDataFrame(
             [], "league_id string, GAME_ID string, home_team_id bigint, away_team_id bigint, p_home_win double, home_won int"
         )
-    return scored.select(
-        "league_id", "GAME_ID", "home_team_id", "away_team_id",
-        vector_to_array(F.col("probability"))[1].alias("p_home_win"), F.col("home_won").cast("int").alias("home_won"),
+    columns = ["league_id", "GAME_ID", "home_team_id", "away_team_id", "p_home_win", "home_won"]
+    return reduce(DataFrame.unionByName, [part.select(*columns) for part in parts]).select(
+        *columns[:-1], F.col("home_won").cast("int").alias("home_won"),
     )
 
 

@@ -15,6 +15,7 @@ from courtline.functions.dates import parse_iso_timestamp
 from courtline.functions.reference_sql import GAME_LOG_COLUMNS, iso_timestamp
 from courtline.functions.seasons import expand_season_spec
 from courtline.operators.cleaning import LEAD_COLUMNS, lead_columns
+from courtline.sources.workspace import ensure_checkpoint_dir
 
 REGULAR_SEASON = "Regular Season"
 PLAYOFFS = "Playoffs"
@@ -75,22 +76,23 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
 
     Rows are range-partitioned on the order, sorted within each partition, and numbered locally; each
     partition's start offset comes from a tiny per-partition count table (one row per partition), which is
-    broadcast. Rows equal in every order column are interchangeable, so a hash of the whole row is the last
+    broadcast. The ranged rows are checkpointed, so that counting and numbering see the same partitions. Rows equal in every order column are interchangeable, so a hash of the whole row is the last
     sort key: a value shared by many rows is then spread over several range partitions instead of one task."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [*order, F.xxhash64(*[F.col(c) for c in df.columns])]
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ensure_checkpoint_dir(spark)
+    ranged = (
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
+        .withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33)).checkpoint()
+    )
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy("_pid")
         .agg(F.count(F.lit(1)).alias("_rows"))
         .select("_pid", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
     )
-    local = ranged.sortWithinPartitions(*order).withColumn(
-        "_idx", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33)
-    )
-    numbered = local.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_start") + F.col("_idx") + 1).cast("long"))
+    numbered = ranged.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_start") + F.col("_idx") + 1).cast("long"))
     return numbered.select(name, *df.columns)
 
 

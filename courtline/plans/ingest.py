@@ -78,23 +78,12 @@ def pending_ids(requested: DataFrame, stored_ids: DataFrame) -> DataFrame:
     return requested.join(stored_ids, STORE_KEY, "left_anti")
 
 
-# Most ids a side may hold to be broadcast to every task: a game id is ~10 characters, so this keeps a
-# broadcast under ~50 MB. Above it the join shuffles both sides instead.
-BROADCAST_ID_LIMIT = 2_000_000
-
-
-def broadcast_if_small(ids: DataFrame, rows: int | None) -> DataFrame:
-    """Mark an id set for broadcast when its counted size is under the limit; otherwise leave it to a shuffle."""
-    return F.broadcast(ids) if rows is not None and rows <= BROADCAST_ID_LIMIT else ids
-
-
-def lookup_responses(payloads: DataFrame, pending: DataFrame, mode: str, pending_rows: int | None = None) -> DataFrame:
+def lookup_responses(payloads: DataFrame, pending: DataFrame, mode: str) -> DataFrame:
     """Landed responses of a mode for pending games; each repeated response is kept, payloads untouched.
 
-    The responses are the largest table. With `pending_rows` counted and small, the pending ids are broadcast,
-    so the responses are filtered where they are read and never shuffled."""
-    ids = broadcast_if_small(pending, pending_rows)
-    return payloads.where(F.col("mode") == mode).join(ids, payloads["request_id"] == ids[STORE_KEY], "left_semi")
+    The responses are the largest table. Spark broadcasts the pending ids if they are small, so that the responses are
+    filtered where they are read, and else splits a request id that holds many of them."""
+    return payloads.where(F.col("mode") == mode).join(pending, payloads["request_id"] == pending[STORE_KEY], "left_semi")
 
 
 # Just enough of a response to classify it for either grain: both tables' game keys.
@@ -258,11 +247,9 @@ def load_datasets(
     written = spark.read.schema(PENDING_SCHEMA).parquet(pending_root)
     modes_by_index = F.element_at(F.array(*[F.lit(s.mode) for s in specs]), F.col(DATASET_INDEX) + 1)
     all_pending = written.select(modes_by_index.alias("_mode"), STORE_KEY).distinct()
-    pending_rows = all_pending.count()
-    ids = broadcast_if_small(all_pending, pending_rows)
     modes = sorted({s.mode for s in specs})
     responses = payloads.where(F.col("mode").isin(modes)).join(
-        ids, (payloads["request_id"] == ids[STORE_KEY]) & (payloads["mode"] == ids["_mode"]), "left_semi"
+        all_pending, (payloads["request_id"] == all_pending[STORE_KEY]) & (payloads["mode"] == all_pending["_mode"]), "left_semi"
     )
     outcomes_path = f"{run_dir}/outcomes"
     datasets = sorted({(s.mode, s.grain) for s in specs})

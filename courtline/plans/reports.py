@@ -27,7 +27,7 @@ from courtline.sources.store import read_or_empty
 from courtline.sources.tables import (
     BOX_PAYLOADS, GAME_LOG, LOAD_REQUESTS, PLAYERS, STORE_TABLES, TEAMS, read_table, table_path,
 )
-from courtline.sources.workspace import fresh_dir
+from courtline.sources.workspace import export_path
 
 LEAGUE = "00"
 
@@ -327,7 +327,7 @@ def union_seasons_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _export_numbered(spark: SparkSession, tables_dir: str, spec: str, segment: str) -> DataFrame:
     numbered = numbered_game_log(_t(spark, tables_dir, GAME_LOG), LEAGUE, spec, segment)
     suffix = "playoffs" if segment == PLAYOFFS else "regular"
-    path = f"{fresh_dir(spark, 'exports')}/games_{spec}_{suffix}"
+    path = export_path(spark, f"games_{spec}_{suffix}")
     order = [F.asc_nulls_last(c) for c in ("TEAM_ID", "SEASON_ID", "GAME_DATE", "GAME_ID", "landed_at")]
     write_csv(numbered.orderBy(*order), path)
     return read_csv(spark, path, numbered.schema)
@@ -353,7 +353,7 @@ def export_boxscores_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("league_id") == LEAGUE) & (F.col("season") == "2024-25") & (F.col("season_type") == REGULAR_SEASON)
     )
     cleaned = clean_for_bi(conform_dataset(store, "trad", "player"))
-    path = f"{fresh_dir(spark, 'exports')}/{dataset_name('2024-25', 'trad', 'player', REGULAR_SEASON)}"
+    path = export_path(spark, dataset_name("2024-25", "trad", "player", REGULAR_SEASON))
     write_csv(cleaned, path)
     return read_csv(spark, path, cleaned.schema)
 

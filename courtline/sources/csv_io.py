@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from courtline.functions.keys import KEY_ALIASES, STORE_KEY, key_column_name
 
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -33,7 +33,8 @@ CSV_OPTIONS = {
 
 # Reading: an unquoted empty field is null, a quoted empty field ("") is empty text. The parser reports the
 # former as the null marker, which no real value equals.
-READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+# A quoted value may hold line breaks.
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
@@ -94,9 +95,3 @@ def _stored_type(field: T.StructField, key_source: str) -> T.DataType:
     if isinstance(field.dataType, (T.IntegerType, T.ShortType, T.ByteType)):
         return T.LongType()
     return field.dataType
-
-
-def cast_like(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast the columns that `schema` names to its types (CSV inference may pick narrower ones)."""
-    types = {f.name: f.dataType for f in schema.fields}
-    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])

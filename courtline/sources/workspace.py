@@ -1,7 +1,7 @@
 """Where jobs put what they write besides their target: staging copies, side tables, exports.
 
 Everything goes under the shared folder the cluster names in `spark.checkpoint.dir` (so it survives the loss
-of an executor and is visible to every node), in a fresh sub-folder per run."""
+of an executor and is visible to every node), in a fresh sub-folder per run; exports keep their place."""
 
 from __future__ import annotations
 
@@ -25,6 +25,11 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/courtline/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def export_path(spark: SparkSession, name: str) -> str:
+    """Where an export of this name lies in every run, so that a new one replaces the old one and readers find it."""
+    return f"{shared_root(spark)}/courtline/exports/{name}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The folder `DataFrame.checkpoint()` writes to: the context's, or else the session's shared folder."""
     current = spark.sparkContext.getCheckpointDir()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.keys import STORE_KEY
 from courtline.functions.payloads import ENVELOPE_SCHEMA
-from courtline.plans.ingest import broadcast_if_small, dataset_columns, lookup_responses, new_rows, response_outcomes
+from courtline.plans.ingest import dataset_columns, lookup_responses, new_rows, response_outcomes
 from courtline.sources.store import BoxStore, ordered_like
 
 
@@ -25,16 +25,15 @@ def load_batch(batch: DataFrame, requested: DataFrame, store: BoxStore, mode: st
     """Append the rows of pending requested games that have a usable response in this batch.
 
     A micro-batch names few games, while the requested and stored id sets grow with history; so the batch's
-    ids (counted, then broadcast when small) are matched into both large sets instead of shuffling them."""
+    ids are matched into both large sets, by a broadcast where Spark finds them small."""
     spark = batch.sparkSession
     batch = batch.where(F.col("mode") == mode).persist()
     in_batch = batch.select(F.col("request_id").alias(STORE_KEY)).where(F.col(STORE_KEY).isNotNull()).distinct()
-    rows = in_batch.count()
-    if rows == 0:
+    if in_batch.isEmpty():
         batch.unpersist()
         return
-    wanted = requested.join(broadcast_if_small(in_batch, rows), STORE_KEY)
-    already = store.stored_ids(spark).join(broadcast_if_small(in_batch, rows), STORE_KEY)
+    wanted = requested.join(in_batch, STORE_KEY)
+    already = store.stored_ids(spark).join(in_batch, STORE_KEY)
     pending = wanted.join(already, STORE_KEY, "left_anti")
     outcomes = response_outcomes(lookup_responses(batch, pending, mode), mode, grain)
     store.append(ordered_like(new_rows(outcomes, mode, grain), dataset_columns(mode, grain)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.dates import parse_iso_timestamp, soft_parse_dates
 from courtline.functions.keys import normalize_key
+from courtline.functions.payloads import payload_is_object
 from courtline.functions.seasons import expand_season_spec, season_labels, season_spec_is_valid
 from courtline.operators.cleaning import append_with_drift, clean_for_bi, drop_exact_duplicates, lead_columns
 from courtline.operators.numbering import add_game_numbers, global_position
@@ -104,6 +105,24 @@ def test_global_position_numbers_a_hot_order_value_across_tasks(spark):
     assert out.groupby("_task").size().max() < len(rows) / 2
 
 
+def test_global_position_without_exchange_reuse(spark):
+    df = spark.range(1_500_000).select((F.col("id") * 7919 % 1000).alias("k"), "id")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = global_position(df, [F.col("k")]).agg(F.count_distinct("position"), F.min("position"), F.max("position")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert got[:] == (1_500_000, 1, 1_500_000)
+
+
+def test_payload_must_be_one_whole_object(spark):
+    # Made-up responses, some of them damaged on purpose.
+    texts = {'{"player":[]}': True, ' {"team":[]} \n': True, "{}": True, '{"player":[]} trailing': False, '{"a":1}{"b":2}': False, '{"a":1},{"b":2}': False,
+             '{"player":[': False, "[]": False, "1": False, "": False, None: False}
+    df = spark.createDataFrame([(t,) for t in texts], "payload string").withColumn("ok", payload_is_object(F.col("payload")))
+    assert {r.payload: r.ok for r in df.collect()} == texts
+
+
 def test_exact_duplicates_keep_rows_that_differ(spark):
     df = spark.createDataFrame([("001", 10), ("001", 10), ("001", 12), ("002", None), ("002", None)], "gameId string, points long")
     assert drop_exact_duplicates(df).count() == 3
@@ -136,12 +155,13 @@ def test_missing_store_reads_empty(spark, scratch_dir):
 def test_csv_round_trip_keeps_every_value(spark, scratch_dir):
     # Made-up values chosen to break naive CSV handling.
     rows = [Row(gameId="0022500001", text='say "hi", then', pad="  spaced  ", empty="", missing=None, city="Montréal",
-                when=dt.datetime(2025, 10, 21, 19, 30))]
+                when=dt.datetime(2025, 10, 21, 19, 30)),
+            Row(gameId="0022500002", text="two\nlines", pad=" ", empty="", missing=None, city='"', when=dt.datetime(2025, 10, 21, 1, 2, 3, 456789))]
     df = spark.createDataFrame(rows, "gameId string, text string, pad string, empty string, missing string, city string, when timestamp_ntz")
     path = os.path.join(scratch_dir, "roundtrip")
     write_csv(df, path)
     back = read_csv(spark, path, df.schema)
-    assert back.collect() == df.collect()
+    assert sorted(back.collect()) == sorted(df.collect())
 
 
 def test_keyed_csv_alias_keeps_zeros_and_missing_file_is_empty(spark, scratch_dir):
