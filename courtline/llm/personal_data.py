@@ -32,6 +32,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SIGNS = re.compile(r"[0-9@]")
+_GROUPS = re.compile(r"""(?<![^ \n\t"'\[{<:=#,;])\(?[0-9]++(?:[ ()./-]{1,3}[0-9]++)+(?=["'.,;:!?()\[\]{}<>|*#$%&=]*+(?:[ \n\t]|\Z))""")
+#: Digits of the longest number that groups are joined to; longer rows of numbers are tables or lists.
+MOST_DIGITS = 19
 _TOKEN_REST = re.compile(r"[^ \n\t]*")
 _TOKEN_EDGE = "\"'.,;:!?()[]{}<>|*#$%&="
 
@@ -79,21 +82,40 @@ def words_before(text: str, start: int) -> str:
     return re.sub("[0-9]+", "0", " ".join(w[-40:] for w in before))
 
 
+def grouped_numbers(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Numbers written in groups of digits, with blanks, brackets or marks between them, outside the taken spans."""
+    i = 0
+    for m in _GROUPS.finditer(text):
+        start, end = m.span()
+        while i < len(taken) and taken[i][1] <= start:
+            i += 1
+        if (i == len(taken) or taken[i][0] >= end) and sum(map(str.isdigit, m[0])) <= MOST_DIGITS:
+            yield start + (m[0][0] == "(" and ")" not in m[0]), end
+
+
 def mentions(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int | None, int, int, str, str]]:
-    """Seeds, and other tokens with a digit or an @ (kind null), each with the pattern before it."""
+    """Seeds, and other numbers in groups and tokens with a digit or an @ (kind null), each with the pattern before it."""
     for kind, start, end in spans:
         yield kind, start, end, words_before(text, start), text[start:end]
     taken = sorted((a, b) for _, a, b in spans)
+    numbers = grouped_numbers(text, taken)
+    number = next(numbers, None)
     at, i = 0, 0
     while sign := _SIGNS.search(text, at):
-        start = max(at, 1 + max(text.rfind(c, at, sign.start()) for c in " \n\t"))
-        at = end = _TOKEN_REST.match(text, sign.start()).end()
+        while number and number[1] <= sign.start():
+            number = next(numbers, None)
+        if number and number[0] <= sign.start():
+            start, end = number
+            at = end
+        else:
+            start = max(at, 1 + max(text.rfind(c, at, sign.start()) for c in " \n\t"))
+            at = end = _TOKEN_REST.match(text, sign.start()).end()
+            while start < end and text[start] in _TOKEN_EDGE:
+                start += 1
+            while end > start and text[end - 1] in _TOKEN_EDGE:
+                end -= 1
         while i < len(taken) and taken[i][1] <= start:
             i += 1
-        while start < end and text[start] in _TOKEN_EDGE:
-            start += 1
-        while end > start and text[end - 1] in _TOKEN_EDGE:
-            end -= 1
         if (i == len(taken) or taken[i][0] >= end) and end - start >= 5:
             yield None, start, end, words_before(text, start), text[start:end]
 

@@ -42,12 +42,15 @@ def test_fixed_forms_match_plain_patterns():
 
 def test_context_reveals_unseen_identifiers(make_docs):
     rows = [(i, f"Hello, please call me at +49 30 5550{i:04d} today") for i in range(40)]
-    rows += [(100, "Hello, please call me at 030-5551234 today"), (101, "There were 15000 people"), (102, None), (103, ""), (101, "There were 15000 people")]
+    rows += [(100, "Hello, please call me at 030-5551234 today"), (104, "Hello, please call me at 030 555 1234 today"), (105, "Hello, please call me at (030) 555-12 34."),
+             (101, "There were 15000 people"), (102, None), (103, ""), (101, "There were 15000 people")]
     got = with_personal_data(make_docs(rows)).collect()
     assert len(got) == len(rows)
     learnt = {r.doc_id: [(KINDS[s.kind], s.start, s.end) for s in r.learnt] for r in got}
     assert learnt[100] == [("phone", 25, 36)]
-    assert not any(v for k, v in learnt.items() if k != 100)
+    assert learnt[104] == [("phone", 25, 37)]
+    assert learnt[105] == [("phone", 25, 40)]
+    assert not any(v for k, v in learnt.items() if k not in (100, 104, 105))
     assert all([tuple(s) for s in r.known] == [(3, 25, 40)] for r in got if r.doc_id < 40)
 
 
