@@ -22,7 +22,7 @@ ship_with_jobs(__name__)
 #: Kinds in the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone")
 LEAST_CONFIDENCE = 0.8
-#: Different seeds that must follow a pattern before it counts.
+#: Different seeds, or identifiers as good as them, that must follow a pattern before it counts.
 LEAST_SEEDS = 5
 ROUNDS = 3
 
@@ -134,18 +134,18 @@ def trusted_patterns(found: DataFrame) -> DataFrame:
     """Patterns and the kind that they introduce, learnt from rows (kind or null, pattern, identifier).
 
     A pattern's confidence in a kind is the mean score of the identifiers after it. Seeds score 1 for their kind;
-    others get the confidence of their best pattern. A pattern needs LEAST_SEEDS different seeds of the kind.
+    others get the confidence of their best pattern. A pattern needs LEAST_SEEDS different identifiers of the kind that are
+    seeds or have reached LEAST_CONFIDENCE by then, so what one pattern reveals can lead to the next.
     """
     edges = written(found.groupBy("pattern", "identifier").agg(F.max("kind").alias("kind")), "pattern-graph")
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("size"))
     seeds = edges.where("kind IS NOT NULL")
-    able = seeds.groupBy("pattern", "kind").count().where(F.col("count") >= LEAST_SEEDS).select("pattern", "kind")
     known = seeds.select("pattern", "kind", F.lit(1.0).alias("score"))
     scores = known
     for _ in range(ROUNDS):
         confidence = written(
-            scores.groupBy("pattern", "kind").agg(F.sum("score").alias("sum")).join(able, ["pattern", "kind"], "left_semi")
-            .join(sizes, "pattern").select("pattern", F.col("kind").alias("likely"), (F.col("sum") / F.col("size")).alias("confidence")), "pattern-scores")
+            scores.groupBy("pattern", "kind").agg(F.sum("score").alias("sum"), F.count_if(F.col("score") >= LEAST_CONFIDENCE).alias("sure"))
+            .where(F.col("sure") >= LEAST_SEEDS).join(sizes, "pattern").select("pattern", F.col("kind").alias("likely"), (F.col("sum") / F.col("size")).alias("confidence")), "pattern-scores")
         unknown = edges.where("kind IS NULL")
         best = unknown.join(confidence, "pattern").groupBy("identifier", "likely").agg(F.max("confidence").alias("score"))
         scores = known.unionByName(unknown.join(best, "identifier").select("pattern", F.col("likely").alias("kind"), "score"))

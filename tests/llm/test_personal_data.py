@@ -54,6 +54,15 @@ def test_context_reveals_unseen_identifiers(make_docs):
     assert all([tuple(s) for s in r.known] == [(3, 25, 40)] for r in got if r.doc_id < 40)
 
 
+def test_revealed_identifiers_lead_to_further_patterns(make_docs):
+    """No number of a fixed form follows "desk line"; the numbers after it are known from "call me at" alone."""
+    rows = [(i, f"Please call me at +49 30 5550{i:04d} today") for i in range(60)]
+    rows += [(100 + i, f"Please call me at 030-555{i:04d} today") for i in range(6)]
+    rows += [(200 + i, f"Her desk line 030-555{i:04d} is free") for i in range(7)]
+    learnt = {r.doc_id: [(KINDS[s.kind], s.start, s.end) for s in r.learnt] for r in with_personal_data(make_docs(rows)).collect()}
+    assert all(learnt[200 + i] == [("phone", 14, 25)] for i in range(7))
+
+
 def test_empty_table_and_clashing_columns(make_docs):
     assert with_personal_data(make_docs([])).count() == 0
     docs = make_docs([(1, "mail a@b.example now")]).selectExpr("*", "1 AS known", "2 AS mentions", "3 AS learnt", "4 AS pattern", "5 AS kind")
