@@ -1,9 +1,9 @@
-"""Near-duplicate documents by SimHash fingerprints that differ in a few bits, found by multi-index hashing.
+"""Near-duplicate documents by SimHash fingerprints that differ in a few bits, found over their neighbours.
 
-A fingerprint is cut into segments. For each segment the keys in a small Hamming ball around it are listed, the
-other segments staying as they are, and each key is an entry of a table. Two fingerprints within the distance meet
-in at least one entry, and those that meet are within it, so an entry's rows needn't be paired with each other:
-each is linked to the lowest of them. The work grows with the fingerprints, not with the square of a group."""
+For each fingerprint the keys that differ from it in one bit are listed, over all 64 bits, and each key is an entry of a
+table. Two fingerprints within the distance meet in at least one entry, and those that meet are within it, so an
+entry's rows needn't be paired with each other: each is linked to the lowest of them. The work grows with the
+fingerprints, not with the square of a group."""
 
 from __future__ import annotations
 
