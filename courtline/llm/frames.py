@@ -16,7 +16,7 @@ from courtline.sources.workspace import ensure_checkpoint_dir, fresh_dir
 
 ship_with_jobs(__name__)
 
-#: Bytes of text that a Python task works on at once; bounds its memory whatever the length of the texts.
+#: Characters that a Python task works on at once, unless a single text is longer.
 SLICE_BYTES = 16 << 20
 #: Rows that are compressed or read back between two results of a task.
 PACKED_ROWS = 500
@@ -32,13 +32,13 @@ def text_of(column: str = "text") -> F.Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def text_slices(column: pa.Array) -> Iterator[list[str]]:
-    """The texts in order, in lists of about SLICE_BYTES characters (one text at least); nulls become empty."""
+def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[list[str]]:
+    """The texts in order, in lists of at most `most` characters, or one longer text; nulls become empty."""
     part: list[str] = []
     size = 0
     for value in column:
         text = value.as_py() or ""
-        if part and size + len(text) > SLICE_BYTES:
+        if part and size + len(text) > most:
             yield part
             part, size = [], 0
         part.append(text)
