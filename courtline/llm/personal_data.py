@@ -77,9 +77,13 @@ def fixed_forms(text: str) -> list[tuple[int, int, int]]:
 
 
 def words_before(text: str, start: int) -> str:
-    """The two words before a position, as a pattern: lower case, any digits as 0. Words over 40 characters are cut."""
-    before = text[max(0, start - 100) : start].lower().split()[-2:]
-    return re.sub("[0-9]+", "0", " ".join(w[-40:] for w in before))
+    """The two words before a position, as a pattern: lower case, any digits as 0."""
+    reach = 50
+    words = text[max(0, start - reach) : start].split()
+    while len(words) < 3 and reach < start:  # the first word may be cut
+        reach *= 4
+        words = text[max(0, start - reach) : start].split()
+    return re.sub("[0-9]+", "0", " ".join(words[-2:]).lower())
 
 
 def grouped_numbers(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
@@ -176,7 +180,7 @@ def listed(spans: F.Column) -> F.Column:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: personal data of fixed forms by kind, a digest of their spans, and all spans."""
     found = with_personal_data(documents(spark, tables_dir).select("doc_id", "text"))
-    counts = [F.size(F.filter("known", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS)]
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
-        "doc_id", *counts, F.sha2(listed(F.col("known")), 256).alias("base_sha256"),
+        "doc_id", *[count(i).alias(f"n_{kind}") for i, kind in enumerate(KINDS)], F.sha2(listed(F.col("known")), 256).alias("base_sha256"),
         listed(F.array_sort(F.concat("known", "learnt"))).alias("spans"))
