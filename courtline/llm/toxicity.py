@@ -53,9 +53,9 @@ def features(texts: list[str]) -> Features:
     different = [f"<{w}>".encode() for w in numbered]
     lengths = np.fromiter(map(len, different), np.int64, len(different))
     data = np.frombuffer(b"".join(different), np.uint8).astype(np.uint32)
-    owner = np.repeat(np.arange(len(different)), lengths)
+    owner = np.repeat(np.arange(len(different), dtype=np.int32), lengths)
     rows = [np.fromiter(map(zlib.crc32, different), np.uint32, len(different)) % BUCKETS]
-    owners = [np.arange(len(different))]
+    owners = [np.arange(len(different), dtype=np.int32)]
     for n in NGRAMS:
         size = max(0, len(data) - n + 1)
         code = np.full(size, n, np.uint32)
@@ -67,7 +67,7 @@ def features(texts: list[str]) -> Features:
     owners = np.concatenate(owners)
     order = np.argsort(owners, kind="stable")
     return Features(
-        np.concatenate(rows)[order].astype(np.int64), np.bincount(owners, minlength=len(different)),
+        np.concatenate(rows)[order].astype(np.int32), np.bincount(owners, minlength=len(different)),
         np.concatenate([*words, np.array([], np.int64)]), np.fromiter(map(len, words), np.int64, len(words)))
 
 
@@ -130,8 +130,8 @@ def learn(texts: list[str], toxic: list[int]) -> Model:
 
     pairs = np.unique(np.repeat(np.arange(len(texts)), f.word_counts) * len(f.row_counts) + f.words)
     text, word = pairs // len(f.row_counts), pairs % len(f.row_counts)
-    rows = f.rows[spread(row_starts[word], f.row_counts[word])]
-    seen = [np.bincount(rows, np.repeat((label[text] == k) / (label == k).sum(), f.row_counts[word]), BUCKETS) for k in (0, 1)]
+    share = [np.bincount(word, (label[text] == k) / (label == k).sum(), len(f.row_counts)) for k in (0, 1)]
+    seen = [np.bincount(f.rows, np.repeat(s, f.row_counts), BUCKETS) for s in share]
 
     random = np.random.default_rng(0)
     state = [random.normal(0, 0.1, (BUCKETS, DIMENSIONS)), random.normal(0, 0.1, (DIMENSIONS, 2)), np.zeros(2)]
@@ -191,11 +191,12 @@ def with_toxicity(docs: DataFrame, model: Model, text: str = "text", into: str =
     A null text counts as empty, and one without words gets the model's starting odds. Equal texts score alike.
     With `keep` false the text is left out.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # BUCKETS numbers
+    # BUCKETS numbers; plain values, as workers need no copy of this package to read them.
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.bias))
 
     def compute(column: pa.Array) -> Iterator[list[np.ndarray]]:
         for texts in text_slices(column):
-            yield [shared.value.scores(texts)]
+            yield [Model(*shared.value).scores(texts)]
 
     return with_arrow_columns(docs, text, {into: T.DoubleType()}, compute, keep)
 
