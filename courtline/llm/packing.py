@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from courtline.functions.shipping import ship_with_jobs
 from courtline.llm.frames import documents, text_slices
-from courtline.llm.numbering import Numbered
+from courtline.llm.numbering import Remembered
 
 ship_with_jobs(__name__)
 
@@ -44,48 +44,33 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.encode = Tokenizer.from_str(tokenizer_json).encode_batch
-        self.between = self.encode([_BETWEEN], add_special_tokens=False)[0].ids
-        self.forget()
+        self.between = self.encode([_BETWEEN], add_special_tokens=False)[0].ids[0]
+        self.known = Remembered(self.of_words, KNOWN_WORDS)
 
-    def forget(self) -> None:
-        self.words, self.ids, self.counts = Numbered(), np.array([], np.uint32), np.array([], np.int64)
-
-    def learn(self, words: list[bytes]) -> None:
-        """Encode new words, many in one text."""
+    def of_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids, and how many each has; many words are encoded as one text."""
         texts = [w.decode() for w in words]
         odd = [i for i, t in enumerate(texts) if _BETWEEN in t]
-        alone = self.encode([texts[i] for i in odd], add_special_tokens=False)
+        alone = [np.array(e.ids, np.uint32) for e in self.encode([texts[i] for i in odd], add_special_tokens=False)]
         for i in odd:
             texts[i] = ""
         joined = [f" {_BETWEEN} ".join(texts[a : a + 256]) + f" {_BETWEEN}" for a in range(0, len(texts), 256)]
         ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.encode(joined, add_special_tokens=False)])
-        ends = np.flatnonzero(ids == self.between[0])
+        ends = np.flatnonzero(ids == self.between)
         counts = np.diff(ends, prepend=-1) - 1
         ids = np.delete(ids, ends)
         if odd:
-            starts = np.cumsum(counts) - counts
-            ids = np.insert(ids, np.repeat(starts[odd], [len(e.ids) for e in alone]), np.concatenate([e.ids for e in alone]))
-            counts[odd] = [len(e.ids) for e in alone]
-        self.ids, self.counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts])
+            sizes = np.array(list(map(len, alone)))
+            ids = np.insert(ids, np.repeat((np.cumsum(counts) - counts)[odd], sizes), np.concatenate(alone))
+            counts[odd] = sizes
+        return ids, counts
 
     def of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids one after the other, each text's followed by END_ID, and how many ids each text has then."""
-        if len(self.words) > KNOWN_WORDS:
-            self.forget()
-        known = len(self.words)
-        number = self.words.__getitem__
-        # These six kinds of white space part tokens anyway; others stay inside a word and are left to the tokenizer.
-        picked = [np.array(list(map(number, t.encode().split())), np.int32) for t in texts]
-        if len(self.words) > known:
-            self.learn(list(self.words)[known:])
-        words = np.fromiter(map(len, picked), np.int64, len(picked))
-        flat = np.concatenate([*picked, np.array([], np.int32)])
-        n = self.counts[flat]
-        ends = np.cumsum(n)
-        starts = np.cumsum(self.counts) - self.counts
-        ids = self.ids[np.repeat(starts[flat] - (ends - n), n) + np.arange(n.sum())]
-        text_ends = np.r_[0, ends][np.cumsum(words)]
-        return np.insert(ids, text_ends, END_ID), np.diff(text_ends, prepend=0) + 1
+        # bytes are split at six kinds of white space that part tokens anyway; others stay inside a word and are left
+        # to the tokenizer.
+        ids, counts = self.known.joined(t.encode().split() for t in texts)
+        return np.insert(ids, np.cumsum(counts), END_ID), counts + 1
 
 
 def packed_pieces(lengths: np.ndarray, contexts: tuple[int, ...] = CONTEXTS) -> tuple[np.ndarray, np.ndarray]:

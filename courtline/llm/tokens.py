@@ -1,7 +1,6 @@
 """Byte-level BPE encoding and decoding of whole corpora by replaying the merges over many words at once.
 
-A task collects the distinct words of its share of the corpus and lays their bytes out as one sequence of
-symbols. An inverted index leads from each merge to the positions where its pair stands. Merges are applied in
+A task collects the distinct words that it hasn't met yet and lays their bytes out as one sequence of symbols. An inverted index leads from each merge to the positions where its pair stands. Merges are applied in
 rank order, each to all of its positions together, and only the pairs beside a merged one are looked up again.
 Words don't influence each other, so the result is the same however Spark cuts the corpus into tasks."""
 
@@ -21,7 +20,7 @@ from pyspark.sql import types as T
 
 from courtline.functions.shipping import ship_with_jobs
 from courtline.llm.frames import documents, text_slices, with_arrow_columns
-from courtline.llm.numbering import Numbered
+from courtline.llm.numbering import Remembered
 
 ship_with_jobs(__name__)
 
@@ -33,8 +32,11 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 #: White space and what follows it up to the next white space. No word reaches over the end of such a piece.
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Rows decoded between two results of a task.
+#: Characters encoded, and rows decoded, between two results of a task.
+ENCODED_CHARACTERS = 2 << 20
 DECODED_ROWS = 500
+#: Different pieces that a task remembers the ids of.
+KNOWN_PIECES = 1 << 19
 
 
 def default_ranks_path() -> str:
@@ -149,38 +151,61 @@ def words_of(piece: str, split) -> list[str]:
     return [piece] if (piece[1:] if piece[0] == " " else piece).isalpha() else split(piece)
 
 
-def encode_texts(texts: list[str], vocabulary: Vocabulary, split) -> list[bytes]:
-    """Each text's ids as little-endian unsigned 32-bit integers."""
-    pieces = Numbered()
-    picked = [np.array(list(map(pieces.__getitem__, _PIECES.findall(t))), np.int32) for t in texts]
-    if not pieces:
-        return [b""] * len(texts)
-    by_piece = [words_of(p, split) for p in pieces]
-    ids, counts = vocabulary.replay([w.encode() for words in by_piece for w in words])
-    of_piece = np.repeat(np.arange(len(by_piece)), np.fromiter(map(len, by_piece), np.int64, len(by_piece)))
-    runs = Runs(ids.astype("<u4"), np.bincount(of_piece, weights=counts, minlength=len(by_piece)).astype(np.int64))
-    return [runs.joined(p) for p in picked]
+class Encoder:
+    """Ids of texts; the merges are replayed over all words at once that the texts before them didn't have."""
 
+    def __init__(self, ranks: bytes):
+        import regex
+
+        self.vocabulary, self.split = Vocabulary(ranks), regex.compile(SPLIT_PATTERN).findall
+        self.known = Remembered(self.of_pieces, KNOWN_PIECES)
+
+    def of_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        by_piece = [words_of(p, self.split) for p in pieces]
+        ids, counts = self.vocabulary.replay([w.encode() for words in by_piece for w in words])
+        of_piece = np.repeat(np.arange(len(by_piece)), np.fromiter(map(len, by_piece), np.int64, len(by_piece)))
+        return ids, np.bincount(of_piece, weights=counts, minlength=len(by_piece)).astype(np.int64)
 
-def encode_documents(docs: DataFrame, ranks_path: str, text: str = "text", keep: bool = True) -> DataFrame:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers."""
+        ids, counts = self.known.joined(map(_PIECES.findall, texts))
+        joined, ends = memoryview(ids.astype("<u4").tobytes()), (4 * np.cumsum(counts)).tolist()
+        return [bytes(joined[a:b]) for a, b in zip([0, *ends], ends)]
+
+
+class Decoder:
+    """Bytes that ids stand for; unknown ids stand for none."""
+
+    def __init__(self, ranks: bytes):
+        by_id = {i: t for t, i in token_ids_of(ranks).items()}
+        tokens = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
+        self.runs = Runs(np.frombuffer(b"".join(tokens), np.uint8), np.fromiter(map(len, tokens), np.int64, len(tokens)))
+
+    def decode(self, ids: bytes | None) -> bytes:
+        return self.runs.joined(np.frombuffer(ids or b"", "<u4"))
+
+
+def encode_documents(docs: DataFrame, ranks_path: str, text: str = "text", keep: bool = True, decode: bool = False) -> DataFrame:
     """Add `token_ids` (binary: little-endian unsigned 32-bit ids) and `n_tokens` to every row.
 
     Special tokens have no meaning here; their strings are ordinary text. Null and empty texts get no ids.
-    Repeated rows are encoded alike. Input columns named like the two new ones are replaced,
-    and with `keep` false the text is left out.
+    Repeated rows are encoded alike. Input columns named like the new ones are replaced, and with `keep` false the text
+    is left out. With `decode` the ids are decoded at once, which adds `decoded` (binary).
     """
     with open(ranks_path, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())  # a vocabulary file: fixed size
+    task: list = []  # what a task has made ready; its batches share it
 
     def compute(column: pa.Array) -> Iterator[list[list]]:
-        import regex
-
-        vocabulary, split = Vocabulary(ranks.value), regex.compile(SPLIT_PATTERN).findall
-        for texts in text_slices(column):
-            ids = encode_texts(texts, vocabulary, split)
-            yield [ids, [len(x) // 4 for x in ids]]
+        if not task:
+            task.extend([Encoder(ranks.value), Decoder(ranks.value)])
+        encoder, decoder = task
+        for texts in text_slices(column, ENCODED_CHARACTERS):
+            ids = encoder.encode(texts)
+            yield [ids, [len(x) // 4 for x in ids], *([list(map(decoder.decode, ids))] if decode else [])]
 
-    return with_arrow_columns(docs, text, {"token_ids": T.BinaryType(), "n_tokens": T.LongType()}, compute, keep)
+    new = {"token_ids": T.BinaryType(), "n_tokens": T.LongType()} | ({"decoded": T.BinaryType()} if decode else {})
+    return with_arrow_columns(docs, text, new, compute, keep)
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str, token_ids: str = "token_ids") -> DataFrame:
@@ -189,20 +214,16 @@ def decode_documents(encoded: DataFrame, ranks_path: str, token_ids: str = "toke
         ranks = encoded.sparkSession.sparkContext.broadcast(f.read())
 
     def compute(column: pa.Array) -> Iterator[list[list]]:
-        by_id = {i: t for t, i in token_ids_of(ranks.value).items()}
-        tokens = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
-        runs = Runs(np.frombuffer(b"".join(tokens), np.uint8), np.fromiter(map(len, tokens), np.int64, len(tokens)))
+        decoder = Decoder(ranks.value)
         for start in range(0, len(column), DECODED_ROWS):
-            packed = [x.as_py() or b"" for x in column.slice(start, DECODED_ROWS)]
-            yield [[runs.joined(np.frombuffer(x, "<u4")) for x in packed]]
+            yield [[decoder.decode(x.as_py()) for x in column.slice(start, DECODED_ROWS)]]
 
     return with_arrow_columns(encoded, token_ids, {"decoded": T.BinaryType()}, compute)
 
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: how many ids its text has, and digests of the ids and of what they decode to."""
-    path = default_ranks_path()
-    decoded = decode_documents(encode_documents(documents(spark, tables_dir).select("doc_id", "text"), path, keep=False), path)
-    return decoded.select(
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    return encode_documents(docs, default_ranks_path(), keep=False, decode=True).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
