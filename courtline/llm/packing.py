@@ -10,7 +10,8 @@ Each task packs the documents that it reads, so no text moves, however long or f
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 
 from courtline.functions.shipping import ship_with_jobs
 from courtline.llm.frames import documents, text_slices
-from courtline.llm.numbering import Remembered
+from courtline.llm.numbering import Numbered, Remembered
 
 ship_with_jobs(__name__)
 
@@ -35,27 +36,45 @@ PACKED_CHARACTERS = 8 << 20
 KNOWN_WORDS = 1 << 20
 #: Stands between words that are encoded in one go. It has an id of its own, and words with it are encoded alone.
 _BETWEEN = "\0"
+#: How tokens end that end a word.
+_WORD_END = "</w>"
+#: Letters of European languages that neither composing nor lower case turns into anything but one letter, then marks.
+_PARTS = re.compile(r"(?:([A-Za-zÀ-ÖØ-öø-įĲ-ňŊ-žЀ-џ]+)([!-/:-@\[-`{-~]*)|(.+))\n").findall
 
 
 class WordIds:
     """Ids of texts by a tokenizer that ends its tokens at white space, worked out once for each different word."""
 
     def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        self.encode = Tokenizer.from_str(tokenizer_json).encode_batch
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        tokenizer, plain = Tokenizer.from_str(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+        self.encode = tokenizer.encode_batch
+        # For lower-case letters alone or marks alone: the same merges without the search for words.
+        plain.normalizer = None
+        plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.encode_simple = plain.encode_batch_fast
         self.between = self.encode([_BETWEEN], add_special_tokens=False)[0].ids[0]
+        self.ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith(_WORD_END)]] = True
         self.known = Remembered(self.of_words, KNOWN_WORDS)
 
-    def of_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The words' ids, and how many each has; many words are encoded as one text."""
-        texts = [w.decode() for w in words]
-        odd = [i for i, t in enumerate(texts) if _BETWEEN in t]
-        alone = [np.array(e.ids, np.uint32) for e in self.encode([texts[i] for i in odd], add_special_tokens=False)]
+    def of_joined(self, texts: list[str], between: str, encode: Callable) -> np.ndarray:
+        """Ids of many short texts with something between them, some at a time, as the library's results are large."""
+        parts = [np.array([], np.uint32)]
+        for a in range(0, len(texts), 8192):
+            rows = [between.join(texts[i : i + 256]) + between for i in range(a, min(a + 8192, len(texts)), 256)]
+            parts += [np.array(e.ids, np.uint32) for e in encode(rows, add_special_tokens=False)]
+        return np.concatenate(parts)
+
+    def of_whole(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of any kind, and how many each has."""
+        odd = [i for i, w in enumerate(words) if _BETWEEN in w]
+        alone = [np.array(e.ids, np.uint32) for e in self.encode([words[i] for i in odd], add_special_tokens=False)]
         for i in odd:
-            texts[i] = ""
-        joined = [f" {_BETWEEN} ".join(texts[a : a + 256]) + f" {_BETWEEN}" for a in range(0, len(texts), 256)]
-        ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.encode(joined, add_special_tokens=False)])
+            words[i] = ""
+        ids = self.of_joined(words, f" {_BETWEEN} ", self.encode)
         ends = np.flatnonzero(ids == self.between)
         counts = np.diff(ends, prepend=-1) - 1
         ids = np.delete(ids, ends)
@@ -65,6 +84,24 @@ class WordIds:
             counts[odd] = sizes
         return ids, counts
 
+    def of_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of new words, and how many each has.
+
+        Most are letters with marks behind them or not. The tokenizer takes letters alone, or marks alone, for one token
+        word, so these are encoded once however they come together, and what ends a token word tells them apart."""
+        letters, marks, whole = zip(*_PARTS(b"\n".join([*words, b""]).decode()))
+        simple = Numbered({"": 0})
+        runs = np.stack([np.fromiter(map(simple.__getitem__, x), np.int64, len(words)) for x in (map(str.lower, letters), marks)], axis=1)
+        ids = self.of_joined(list(simple)[1:], " ", self.encode_simple)
+        others = np.flatnonzero(np.fromiter(map(bool, whole), bool, len(words)))
+        more_ids, more_counts = self.of_whole([whole[i] for i in others])
+        runs[others, 0] = len(simple) + np.arange(len(others))
+        counts = np.concatenate([[0], np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1), more_counts])
+        order = runs.ravel()
+        n = counts[order]
+        picked = np.repeat((np.cumsum(counts) - counts)[order] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        return np.concatenate([ids, more_ids])[picked], n.reshape(-1, 2).sum(axis=1)
+
     def of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids one after the other, each text's followed by END_ID, and how many ids each text has then."""
         # bytes are split at six kinds of white space that part tokens anyway; others stay inside a word and are left

@@ -1,3 +1,4 @@
+import random
 import zlib
 
 import numpy as np
@@ -18,6 +19,10 @@ def test_word_ids_are_the_librarys(tokenizer, monkeypatch):
     # Made-up texts with white space, marks and control characters that tokenizers treat in their own ways.
     texts = ["It's  'sound, don't!\nNEW\tLine", "", " ", "a b c\x1fd \x1c e\x00f \x00 g", "<|endoftext|> x<|startoftext|>y", "ΣΑΣ ς é ́x İI",
              "12 3a4 \U0001f600 中文 字", "word, word. (word) wörd\r\n" * 50, "\x85a\xa0b　c", "a\x0bb\x0cc", "it 's it'S", "x" * 3000] * 2
+    rng = random.Random(5)
+    signs = [*"abcXYZ.,'\"-!<|>()", *map(chr, range(0xC0, 0x180)), *map(chr, range(0x3F0, 0x470)), " "]
+    texts += ["".join(rng.choice(signs) for _ in range(80)) for _ in range(400)]
+    texts += ["".join(w + rng.choice(["", ".", ",", "'", "'s", "?!", "'."]) + " " for w in ("Élan", "Да", "WE", "ſo", "İt", "ŉ")) for _ in range(40)]
     known = packing.WordIds(packing.read_tokenizer())
     for part in (texts[:5], texts[5:], texts):
         ids, counts = known.of(part)
