@@ -32,8 +32,8 @@ STEP_TOKENS = 1 << 16
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Characters that are packed together, and different words that a task remembers the ids of.
-PACKED_CHARACTERS = 8 << 20
-KNOWN_WORDS = 1 << 20
+PACKED_CHARACTERS = 4 << 20
+KNOWN_WORDS = 1 << 19
 #: Stands between words that are encoded in one go. It has an id of its own, and words with it are encoded alone.
 _BETWEEN = "\0"
 #: How tokens end that end a word.
