@@ -64,6 +64,9 @@ ROW_SCHEMAS: dict[tuple[str, str], T.StructType] = {
     ),
 }
 
+#: Fields of any layout that hold whole numbers. Responses may write them with a fraction of zero, as in 12.0.
+WHOLE_NUMBERS = frozenset(f.name for schema in ROW_SCHEMAS.values() for f in schema.fields if isinstance(f.dataType, T.LongType))
+
 SCOPE_COLUMNS = ("league_id", "season", "season_type")
 
 ENVELOPE_SCHEMA = T.StructType(
@@ -79,11 +82,11 @@ def check_dataset(mode: str, grain: str) -> None:
 
 
 def payload_schema(mode: str) -> T.StructType:
-    """Both tables of a response of one mode."""
-    return T.StructType(
-        [T.StructField("player", T.ArrayType(ROW_SCHEMAS[(mode, "player")])),
-         T.StructField("team", T.ArrayType(ROW_SCHEMAS[(mode, "team")]))]
-    )
+    """Both tables of a response of one mode, as it is read: whole numbers are doubles until `explode_grain`."""
+    def as_sent(schema: T.StructType) -> T.StructType:
+        return _fields([(f.name, _D if f.name in WHOLE_NUMBERS else f.dataType) for f in schema.fields])
+
+    return T.StructType([T.StructField(grain, T.ArrayType(as_sent(ROW_SCHEMAS[(mode, grain)]))) for grain in GRAINS])
 
 
 def payload_is_object(payload: Column) -> Column:
@@ -129,5 +132,9 @@ def with_parsed(responses: DataFrame, mode: str, grain: str) -> DataFrame:
 
 
 def explode_grain(parsed_responses: DataFrame, grain: str, keep: tuple[str, ...]) -> DataFrame:
-    """One row per element of the grain's array: the `keep` envelope columns, then the element's fields."""
-    return parsed_responses.select(*keep, F.inline(F.col("parsed")[grain]))
+    """One row per element of the grain's array: the `keep` envelope columns, then the element's fields.
+
+    Whole numbers become bigint however they were written; a number with a fraction where none belongs is null."""
+    rows = parsed_responses.select(*keep, F.inline(F.col("parsed")[grain]))
+    whole = lambda c: F.when(F.col(c) == F.floor(c), F.col(c).try_cast("long")).alias(c)
+    return rows.select(*[whole(c) if c in WHOLE_NUMBERS and c not in keep else F.col(c) for c in rows.columns])

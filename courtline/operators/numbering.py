@@ -71,6 +71,11 @@ def export_order(df: DataFrame) -> list[Column]:
     return [F.asc_nulls_last(c) for c in cols if c in df.columns]
 
 
+def in_export_order(df: DataFrame) -> DataFrame:
+    """The rows sorted as a games export is written."""
+    return df.orderBy(*export_order(df))
+
+
 def global_position(df: DataFrame, order: Sequence[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
     """Number rows 1..n in a total order without moving them all into one task.
 

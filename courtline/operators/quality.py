@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.keys import STORE_KEY
-from courtline.functions.payloads import ROW_SCHEMAS, SCOPE_COLUMNS, USABLE, with_parsed
+from courtline.functions.payloads import ROW_SCHEMAS, SCOPE_COLUMNS, USABLE, explode_grain, with_parsed
 from courtline.functions.reference_sql import (
     LATEST_TEAM_GAMES, LATEST_TEAM_TRAD_LINES, STORE_COLUMNS, latest_by,
 )
@@ -198,9 +198,8 @@ def unloaded_corrections(payloads: DataFrame, player_box_trad: DataFrame) -> Dat
     )
     parsed = with_parsed(responses, mode, grain).where(F.col("outcome") == USABLE)
     latest = parsed.groupBy("request_id").agg(F.max(F.struct("fetched_at", "payload")).alias("_last"))
-    latest_rows_ = with_parsed(
-        latest.select("request_id", F.col("_last.payload").alias("payload")), mode, grain
-    ).select("request_id", F.inline(F.col("parsed")[grain]))
+    latest_rows_ = explode_grain(
+        with_parsed(latest.select("request_id", F.col("_last.payload").alias("payload")), mode, grain), grain, ("request_id",))
     fresh = latest_rows_.select(F.col("request_id").alias("_gid"), *[F.col(c) for c in fields]).distinct()
     s_rows = stored.select(F.col(STORE_KEY).alias("_gid"), F.struct(*fields).alias("_row"))
     f_rows = fresh.select("_gid", F.struct(*fields).alias("_row"))

@@ -33,7 +33,7 @@ from courtline.functions.seasons import expand_season_spec
 from courtline.operators.cleaning import clean_for_bi
 from courtline.operators.numbering import first_seen_order, select_scope
 from courtline.sources.csv_io import write_csv
-from courtline.sources.store import BoxStore, ordered_like
+from courtline.sources.store import BoxStore, Scope, ordered_like
 from courtline.sources.tables import BOX_PAYLOADS, GAME_LOG, read_table
 
 LOAD_DATE = "loadDate"
@@ -182,7 +182,10 @@ class LoadResult:
 
 @dataclass(frozen=True)
 class LoadSpec:
-    """One dataset to load: its store, mode and grain, the scope of requested games, and what to report."""
+    """One dataset to load: its store, mode and grain, the scope of requested games, and what to report.
+
+    With `only_scope` the store's other scopes aren't read: they can't mark a game as loaded, and stay out of the
+    counts, the table and the export."""
 
     name: str
     store: BoxStore
@@ -193,14 +196,12 @@ class LoadSpec:
     segment: str
     export_path: str | None = None
     resume_from: str | None = None
-    count_scope: bool = False
-    export_scope_only: bool = False
+    only_scope: bool = False
 
-    def in_scope(self) -> Column:
-        return (
-            (F.col("league_id") == self.league) & (F.col("season_type") == self.segment)
-            & F.col("season").isin(list(self.seasons))
-        )
+    @property
+    def scope(self) -> Scope | None:
+        """What is read of the store: everything, or the scope alone."""
+        return Scope(self.league, self.seasons, self.segment) if self.only_scope else None
 
 
 DATASET_INDEX = "_dataset"
@@ -235,7 +236,7 @@ def load_datasets(
     # Every dataset's pending ids in one write, one partition folder per dataset.
     tagged = None
     for k, spec in enumerate(specs):
-        stored_ids = spec.store.stored_ids(spark)
+        stored_ids = spec.store.stored_ids(spark, spec.scope)
         pending = pending_ids(requested_ids(game_log, spec.league, spec.seasons, spec.segment), stored_ids)
         if spec.resume_from is not None:
             scoped = select_scope(game_log, spec.league, spec.seasons, spec.segment)
@@ -264,19 +265,17 @@ def load_datasets(
             .join(pending, all_outcomes["request_id"] == pending[STORE_KEY], "left_semi")
             .drop("mode", "grain")
         )
-        stored = spec.store.read(spark)
-        scoped_stored = stored.where(spec.in_scope()) if spec.count_scope else stored
         counts = count_in_one_job([
-            scoped_stored.select(F.col(STORE_KEY).cast("string").alias(STORE_KEY)).distinct(),
+            spec.store.stored_ids(spark, spec.scope),
             pending,
             outcomes.where(F.col("usable") > 0).select("request_id"),
         ])
         failures_path = f"{run_dir}/failures/{k:03d}"
         failures(pending, outcomes).write.mode("overwrite").parquet(failures_path)
         spec.store.append(ordered_like(new_rows(outcomes, spec.mode, spec.grain), dataset_columns(spec.mode, spec.grain)))
-        table = conform_dataset(spec.store.read(spark).dropDuplicates(), spec.mode, spec.grain)
+        table = conform_dataset(spec.store.read(spark, spec.scope).dropDuplicates(), spec.mode, spec.grain)
         if spec.export_path is not None:
-            write_csv(clean_for_bi(table.where(spec.in_scope()) if spec.export_scope_only else table), spec.export_path)
+            write_csv(clean_for_bi(table), spec.export_path)
         results[spec.name] = LoadResult(table, *counts, failures_path, spec.export_path)
     return results
 
@@ -294,17 +293,10 @@ def load_dataset(
     run_dir: str,
     export_path: str | None = None,
     resume_from: str | None = None,
-    count_scope: bool = False,
-    export_scope_only: bool = False,
+    only_scope: bool = False,
 ) -> LoadResult:
-    """Load the pending games of one dataset into its store, record failures, export the cleaned dataset.
-
-    `count_scope` makes stored_games count only stored ids in the load's scope instead of the whole store, and
-    `export_scope_only` exports only the scope's rows instead of the whole table."""
-    spec = LoadSpec(
-        "dataset", store, mode, grain, league, tuple(seasons), segment, export_path, resume_from, count_scope,
-        export_scope_only,
-    )
+    """Load the pending games of one dataset into its store, record failures, export the cleaned dataset."""
+    spec = LoadSpec("dataset", store, mode, grain, league, tuple(seasons), segment, export_path, resume_from, only_scope)
     return load_datasets(spark, game_log, payloads, [spec], run_dir)["dataset"]
 
 

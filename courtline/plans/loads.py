@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from courtline.functions.keys import STORE_KEY
 from courtline.functions.payloads import GRAINS, MODES
 from courtline.operators.cleaning import append_with_drift
-from courtline.operators.numbering import PLAYOFFS, REGULAR_SEASON, numbered_game_log
+from courtline.operators.numbering import PLAYOFFS, REGULAR_SEASON, in_export_order, numbered_game_log
 from courtline.plans.ingest import (
     LoadSpec, conform_dataset, dataset_columns, dataset_name, dataset_schema, load_datasets, lookup_responses,
     new_rows, pending_ids, requested_ids, response_outcomes,
 )
-from courtline.sources.csv_io import read_csv, read_keyed_csv, replace_csv, write_csv
+from courtline.sources.csv_io import read_csv, read_keyed_csv, write_csv
 from courtline.sources.store import BoxStore, ordered_like
 from courtline.sources.tables import store_table_name
+from courtline.sources.workspace import export_path
 
 SUMMARY_SCHEMA = "table string, stored_games bigint, remaining bigint, loaded bigint, rows_after bigint"
 REFRESH_SCHEMA = "dataset string, stored_games bigint, pending_games bigint, loaded_games bigint, rows_after bigint"
@@ -46,26 +47,25 @@ def refresh_season(
 ) -> DataFrame:
     """Refresh one season of one league: both numbered game logs as CSV exports, then the eight box-score
     datasets (mode x grain x segment), each loaded into its store and exported. The responses are scanned once
-    for all eight. One row of counts per dataset; box-score counts are taken in the dataset's scope before its
-    load."""
-    exports = f"{run_dir}/exports"
+    for all eight, and of the stores only this season is read. One row of counts per dataset; box-score counts are
+    taken before its load. Each refresh replaces the exports of the one before."""
     rows = []
     for segment, suffix in ((REGULAR_SEASON, "regular"), (PLAYOFFS, "playoffs")):
         numbered = numbered_game_log(game_log, league, season, segment)
         name = f"games_{season}_{suffix}"
-        write_csv(numbered, f"{exports}/{name}")
-        rows.append((name, None, None, None, read_csv(spark, f"{exports}/{name}", numbered.schema).count()))
+        path = write_csv(in_export_order(numbered), export_path(spark, name))
+        rows.append((name, None, None, None, read_csv(spark, path, numbered.schema).count()))
     specs = [
         LoadSpec(
             dataset_name(season, mode, grain, segment), BoxStore(store_paths[store_table_name(mode, grain)]), mode,
-            grain, league, (season,), segment, export_path=f"{exports}/{dataset_name(season, mode, grain, segment)}",
-            count_scope=True, export_scope_only=True,
+            grain, league, (season,), segment, export_path=export_path(spark, dataset_name(season, mode, grain, segment)),
+            only_scope=True,
         )
         for segment in (REGULAR_SEASON, PLAYOFFS) for mode in MODES for grain in GRAINS
     ]
     for spec, result in zip(specs, load_datasets(spark, game_log, payloads, specs, run_dir).values()):
         rows.append((spec.name, result.stored_games, result.pending_games, result.loaded_games,
-                     result.table.where(spec.in_scope()).count()))
+                     result.table.count()))
     return spark.createDataFrame(rows, REFRESH_SCHEMA)
 
 
@@ -96,5 +96,5 @@ def update_named_target(
     response_outcomes(lookup_responses(payloads, pending, mode), mode, grain).write.mode("overwrite").parquet(outcomes_path)
     added = new_rows(spark.read.parquet(outcomes_path), mode, grain)
     combined = conform_dataset(append_with_drift(target, added).dropDuplicates(), mode, grain)
-    replace_csv(combined, target_path, staging_root)
+    write_csv(combined, target_path)
     return read_csv(spark, target_path, combined.schema)

@@ -13,10 +13,12 @@ from courtline.functions.dates import parse_iso_timestamp, soft_parse_dates
 from courtline.functions.keys import normalize_key
 from courtline.functions.reference_sql import PLAYED, STORE_COLUMNS, iso_timestamp
 from courtline.functions.seasons import expand_season_spec
-from courtline.operators import boxscores, models, players, quality, ratings, sketches, similarity, team_games
+from courtline.operators import (
+    boxscores, forecasts, impact, models, player_games, players, quality, ratings, sketches, similarity, team_games,
+)
 from courtline.operators.cleaning import clean_for_bi, drop_exact_duplicates, lead_columns, union_by_name
 from courtline.operators.numbering import (
-    LEAD_ORDER, PLAYOFFS, REGULAR_SEASON, first_seen_ids, numbered_game_log, scan_games, select_scope, sort_games,
+    LEAD_ORDER, PLAYOFFS, REGULAR_SEASON, first_seen_ids, in_export_order, numbered_game_log, scan_games, select_scope, sort_games,
 )
 from courtline.plans.ingest import (
     conform_dataset, dataset_columns, dataset_name, lookup_responses, pending_ids, requested_ids,
@@ -148,6 +150,23 @@ def minutes_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return players.minutes_share(_t(spark, tables_dir, "player_box_trad"))
 
 
+def player_game_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = (_t(spark, tables_dir, n) for n in ("player_box_trad", "player_box_adv", GAME_LOG, PLAYERS, TEAMS))
+    return player_games.player_game_facts(*tables)
+
+
+def player_on_off_margin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_games.player_on_off_margin(_t(spark, tables_dir, "player_box_trad"), _t(spark, tables_dir, GAME_LOG))
+
+
+def player_impact_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return impact.player_impact_ratings(_t(spark, tables_dir, "player_box_trad"), _t(spark, tables_dir, GAME_LOG))
+
+
+def player_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasts.player_forecast(_t(spark, tables_dir, "player_box_trad"), _t(spark, tables_dir, GAME_LOG))
+
+
 def player_directory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return players.player_directory(_t(spark, tables_dir, PLAYERS))
 
@@ -328,8 +347,7 @@ def _export_numbered(spark: SparkSession, tables_dir: str, spec: str, segment: s
     numbered = numbered_game_log(_t(spark, tables_dir, GAME_LOG), LEAGUE, spec, segment)
     suffix = "playoffs" if segment == PLAYOFFS else "regular"
     path = export_path(spark, f"games_{spec}_{suffix}")
-    order = [F.asc_nulls_last(c) for c in ("TEAM_ID", "SEASON_ID", "GAME_DATE", "GAME_ID", "landed_at")]
-    write_csv(numbered.orderBy(*order), path)
+    write_csv(in_export_order(numbered), path)
     return read_csv(spark, path, numbered.schema)
 
 

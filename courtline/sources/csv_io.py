@@ -7,14 +7,13 @@ fixed format."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline.functions.keys import KEY_ALIASES, STORE_KEY, key_column_name
+from courtline.sources.folders import replace_folder
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 CSV_OPTIONS = {
@@ -38,9 +37,12 @@ READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Replace the CSV dataset at `path` with `df`. The caller must not be reading `path` in the same plan."""
+    """Replace the CSV dataset at `path` with `df`, which may read from it.
+
+    The new files are written beside the old ones and take their place when all are complete, so a write that fails
+    leaves the old dataset as it was. See `replace_folder` for what becomes of the old one then."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    replace_folder(df.sparkSession, path, out.write.options(**CSV_OPTIONS).csv)
     return path
 
 
@@ -49,16 +51,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.options(**READ_OPTIONS).option("enforceSchema", "false").schema(schema).csv(path)
 
 
-def replace_csv(df: DataFrame, path: str, staging_root: str) -> str:
-    """Replace a CSV dataset that `df` itself reads from: write to a staging folder first, then rewrite the
-    target from the staged copy, so the plan never deletes its own input."""
-    staging = f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex}"
-    write_csv(df, staging)
-    staged = df.sparkSession.read.options(**READ_OPTIONS).schema(df.schema).csv(staging)
-    write_csv(staged, path)
-    return path
-
-
 def read_keyed_csv(
     spark: SparkSession, path: str, key: str = STORE_KEY, aliases: tuple[str, ...] = KEY_ALIASES,
     known_types: T.StructType | None = None,

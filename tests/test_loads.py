@@ -57,8 +57,9 @@ def seeded_store(spark, root):
                "season_type": "Regular Season", "gameId": "001", "teamId": 1, "personId": p, "points": 20 + p,
                "minutes": "10:00", "loadDate": "2025-10-30"} for p in (7, 8)]
     path = os.path.join(root, f"store-{uuid.uuid4().hex}")
-    spark.createDataFrame(stored, schema).drop("plusMinusPoints").write.parquet(path)
-    return BoxStore(path)
+    store = BoxStore(path)
+    store.append(spark.createDataFrame(stored, schema).drop("plusMinusPoints"))
+    return store
 
 
 def run(spark, store, root, pays, ids=("001", "002", "002", "003", "004", "005")):
