@@ -20,16 +20,20 @@ from courtline.sources.tables import store_table_name
 REPORT_SCHEMA = "dataset string, added bigint, corrected bigint, unchanged bigint, uncovered bigint, rows_after bigint"
 
 
-def latest_usable_responses(payloads: DataFrame) -> DataFrame:
-    """Per mode, grain and request_id the latest response (by fetched_at, then text) whose rows of that grain all belong
-    to the requested game; there must be one at least. Each response is parsed once, into its game keys alone."""
+def usable_responses(payloads: DataFrame) -> DataFrame:
+    """Responses with the `grain` that they are usable for, one row each: all rows of that grain, and there is one at
+    least, belong to the requested game. Each response is parsed once, into its game keys alone."""
     keys = F.when(payload_is_object(F.col("payload")), F.from_json("payload", KEYS_ONLY))
     own = lambda grain: (F.size(F.col("keys")[grain]) > 0) & F.forall(
         F.col("keys")[grain], lambda row: row["gameId"].eqNullSafe(F.col("request_id")))
     grains = F.filter(F.array(*[F.when(own(g), F.lit(g)) for g in GRAINS]), lambda g: g.isNotNull())
-    usable = payloads.withColumn("keys", keys).select("mode", "request_id", "fetched_at", "payload", *SCOPE_COLUMNS, F.explode(grains).alias("grain"))
+    return payloads.withColumn("keys", keys).select("mode", "request_id", "fetched_at", "payload", *SCOPE_COLUMNS, F.explode(grains).alias("grain"))
+
+
+def latest_usable_responses(payloads: DataFrame) -> DataFrame:
+    """Per mode, grain and request_id the latest usable response by fetched_at, then text."""
     latest = F.max(F.struct("fetched_at", "payload", *SCOPE_COLUMNS)).alias("latest")
-    return usable.groupBy("mode", "grain", "request_id").agg(latest).select("mode", "grain", "request_id", "latest.*")
+    return usable_responses(payloads).groupBy("mode", "grain", "request_id").agg(latest).select("mode", "grain", "request_id", "latest.*")
 
 
 def response_rows(latest: DataFrame, mode: str, grain: str) -> DataFrame:

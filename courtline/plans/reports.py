@@ -14,7 +14,8 @@ from courtline.functions.keys import normalize_key
 from courtline.functions.reference_sql import PLAYED, STORE_COLUMNS, iso_timestamp
 from courtline.functions.seasons import expand_season_spec
 from courtline.operators import (
-    boxscores, forecasts, impact, models, player_games, players, quality, ratings, sketches, similarity, team_games,
+    absences, boxscores, forecasts, impact, models, player_games, players, quality, ratings, sketches, similarity,
+    team_games,
 )
 from courtline.operators.cleaning import clean_for_bi, drop_exact_duplicates, lead_columns, union_by_name
 from courtline.operators.numbering import (
@@ -163,6 +164,10 @@ def player_impact_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return impact.player_impact_ratings(_t(spark, tables_dir, "player_box_trad"), _t(spark, tables_dir, GAME_LOG))
 
 
+def player_absences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return absences.player_absences(_t(spark, tables_dir, "player_box_trad"), _t(spark, tables_dir, GAME_LOG))
+
+
 def player_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasts.player_forecast(_t(spark, tables_dir, "player_box_trad"), _t(spark, tables_dir, GAME_LOG))
 

@@ -11,9 +11,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from courtline.functions.payloads import ENVELOPE_SCHEMA
+from courtline.functions.payloads import ENVELOPE_SCHEMA, ROW_SCHEMAS
 from courtline.operators.boxscores import flatten_responses
 from courtline.operators.team_games import latest_team_games, team_season_records
+from courtline.plans.history import line_history
 from courtline.plans.rebuild import rebuild_stores
 from courtline.sources.csv_io import read_csv, write_csv
 from courtline.sources.store import BoxStore, Scope
@@ -102,3 +103,25 @@ def test_live_records_follow_corrections(spark, scratch_dir):
     assert games.exceptAll(want).isEmpty() and want.exceptAll(games).isEmpty()
     # The last batch has written one part of the store alone.
     assert len([d for d in os.listdir(f"{store}/parts/batch_{2:012d}") if d.startswith("part=")]) == 1
+
+
+def test_history_gives_each_moment_its_lines(spark):
+    fields = ROW_SCHEMAS[("trad", "player")].fieldNames()
+    pays = spark.read.parquet(os.path.join(tables_dir("odd"), "box_payloads.parquet")).where("mode = 'trad'")
+    usable = {}
+    for r in pays.orderBy("fetched_at", "payload").collect():
+        try:
+            rows = json.loads(r.payload).get("player")
+        except (ValueError, AttributeError):
+            continue
+        if rows and all(x.get("gameId") == r.request_id for x in rows):
+            usable.setdefault(r.request_id, {})[r.fetched_at] = {tuple(x.get(f) for f in fields) for x in rows}
+    held = {}
+    for r in line_history(pays).collect():
+        held.setdefault(r.gameId, []).append((r.valid_from, r.valid_to, tuple(r[f] for f in fields)))
+    assert held.keys() == usable.keys() and any(len(v) > 1 for v in usable.values())
+    for game, moments in usable.items():
+        for at, rows in moments.items():
+            now = [row for start, end, row in held[game] if start <= at and (end is None or at < end)]
+            assert len(now) == len(rows) and set(now) == rows
+        assert len(held[game]) <= sum(map(len, moments.values()))
