@@ -2,7 +2,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from courtline.llm import vector_codes
 from tests.conftest import tables_dir
