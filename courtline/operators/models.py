@@ -59,16 +59,19 @@ def home_win_model(game_log: DataFrame) -> DataFrame:
     """P(home win) from both teams' recent form, trained per league on every season but its latest and scored
     on the latest, with Spark ML's distributed logistic regression. The home win-share coefficient is bounded
     below by 0, so the odds never fall when only the home team's form improves. Only the list of leagues (a
-    handful of codes) reaches the driver; one model is fitted per league."""
+    handful of codes) reaches the driver; one model is fitted per league. The form of all games is worked out once, into
+    the shared checkpoint folder, and each fit reads it from there."""
     feats = home_win_features(game_log)
     latest = feats.groupBy("league_id").agg(F.max("SEASON_ID").alias("_latest"))
     feats = feats.join(latest, "league_id").withColumn("_train", F.col("SEASON_ID") < F.col("_latest"))
     data = VectorAssembler(inputCols=list(FORM_FEATURES), outputCol="features").transform(feats).withColumn(
         "label", F.col("home_won").cast("double")
     )
+    ensure_checkpoint_dir(data.sparkSession)
+    data = data.checkpoint()
     lower = [0.0 if c == "home_win_share" else -np.inf for c in FORM_FEATURES]
     parts: list[DataFrame] = []
-    for league in sorted(r["league_id"] for r in feats.select("league_id").distinct().collect()):
+    for league in sorted(r["league_id"] for r in data.select("league_id").distinct().collect()):
         train = data.where(F.col("_train") & (F.col("league_id") == league))
         test = data.where(~F.col("_train") & (F.col("league_id") == league))
         if train.select("label").distinct().count() < 2:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtline.operators import forecasts, impact
+from courtline.operators.models import home_win_model
 from tests.conftest import tables_dir
 
 
@@ -61,3 +62,9 @@ def test_later_lines_never_change_a_forecast(tables):
     pick = lambda b: {tuple(r[:6]): r.forecast_points for r in forecasts.player_forecast(b, log).join(early, key, "left_semi").select(*key, "season", "forecast_points").collect()}
     before, after = pick(box), pick(changed)
     assert before.keys() == after.keys() and all(abs(before[k] - after[k]) < 1e-9 for k in before)
+
+
+def test_home_win_model_works_out_form_once(spark):
+    odds = home_win_model(spark.read.parquet(f"{tables_dir('sf0.01')}/game_log.parquet"))
+    assert odds.count() > 0
+    assert "Window" not in odds._jdf.queryExecution().optimizedPlan().toString()
