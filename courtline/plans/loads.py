@@ -95,6 +95,7 @@ def update_named_target(
     outcomes_path = f"{staging_root}/outcomes"
     response_outcomes(lookup_responses(payloads, pending, mode), mode, grain).write.mode("overwrite").parquet(outcomes_path)
     added = new_rows(spark.read.parquet(outcomes_path), mode, grain)
-    combined = conform_dataset(append_with_drift(target, added).dropDuplicates(), mode, grain)
+    # A CSV file is read by one task, which would gather all its different rows: they are dealt out by game before that.
+    combined = conform_dataset(append_with_drift(target, added).repartition(STORE_KEY).dropDuplicates(), mode, grain)
     write_csv(combined, target_path)
     return read_csv(spark, target_path, combined.schema)
