@@ -1,7 +1,7 @@
 """Box-score stores: insert-only Parquet tables keyed by game.
 
-A game is stored whole or not at all: new rows are hash-partitioned by gameId before they are written, so each
-game's rows land in one file of one append. One stored row marks its game as loaded; a stored game is never
+A game is stored whole or not at all: new rows are partitioned by season and gameId before they are written, so each
+game's rows land in one file of one append, and a season has few files. One stored row marks its game as loaded; a stored game is never
 loaded again, so corrections to it are reported (see quality.unloaded_corrections), not applied.
 
 The files lie in folders by league, season and segment, so a job on one season lists and reads that season alone.
@@ -22,6 +22,8 @@ from courtline.functions.keys import STORE_KEY
 from courtline.functions.payloads import SCOPE_COLUMNS
 from courtline.sources.folders import folder_exists, replace_folder
 
+#: Files of a season that one append writes, at most.
+SEASON_FILES = 2
 EMPTY_STORE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in (*SCOPE_COLUMNS, STORE_KEY)])
 
 
@@ -95,7 +97,8 @@ class BoxStore:
         replace_folder(rows.sparkSession, self.path, lambda path: self._write(rows, path))
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows.repartition(STORE_KEY).write.mode("append").partitionBy(*SCOPE_COLUMNS).parquet(path)
+        part = F.pmod(F.xxhash64(F.col(STORE_KEY).cast("string")), F.lit(SEASON_FILES))
+        rows.repartition(*SCOPE_COLUMNS, part).write.mode("append").partitionBy(*SCOPE_COLUMNS).parquet(path)
 
 
 def ordered_like(df: DataFrame, order: list[str]) -> DataFrame:

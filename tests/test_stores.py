@@ -125,3 +125,19 @@ def test_history_gives_each_moment_its_lines(spark):
             now = [row for start, end, row in held[game] if start <= at and (end is None or at < end)]
             assert len(now) == len(rows) and set(now) == rows
         assert len(held[game]) <= sum(map(len, moments.values()))
+
+
+def test_a_season_has_few_files(spark, scratch_dir):
+    store = BoxStore(new_path(scratch_dir, "store"))
+    rows = spark.range(20_000).selectExpr(
+        "'00' AS league_id", "concat('20', 10 + id % 5) AS season", "'Playoffs' AS season_type", "cast(id DIV 10 AS string) AS gameId", "id AS points")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # small partitions stay apart, as large ones would
+    try:
+        store.append(rows)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    files = store.read(spark).select("season", "gameId", F.input_file_name().alias("file"))
+    assert files.groupBy("season").agg(F.countDistinct("file").alias("n")).agg(F.max("n")).first()[0] <= 2
+    assert files.groupBy("season", "gameId").agg(F.countDistinct("file").alias("n")).agg(F.max("n")).first()[0] == 1
+    assert files.count() == 20_000
