@@ -25,19 +25,18 @@ def load_batch(batch: DataFrame, requested: DataFrame, store: BoxStore, mode: st
     """Append the rows of pending requested games that have a usable response in this batch.
 
     A micro-batch names few games, while the requested and stored id sets grow with history; so the batch's
-    ids are matched into both large sets, by a broadcast where Spark finds them small."""
+    ids are matched into both large sets, by a broadcast where Spark finds them small. The batch isn't kept in memory: its
+    ids are read from their own column, and its responses once."""
     spark = batch.sparkSession
-    batch = batch.where(F.col("mode") == mode).persist()
+    batch = batch.where(F.col("mode") == mode)
     in_batch = batch.select(F.col("request_id").alias(STORE_KEY)).where(F.col(STORE_KEY).isNotNull()).distinct()
     if in_batch.isEmpty():
-        batch.unpersist()
         return
     wanted = requested.join(in_batch, STORE_KEY)
     already = store.stored_ids(spark).join(in_batch, STORE_KEY)
     pending = wanted.join(already, STORE_KEY, "left_anti")
     outcomes = response_outcomes(lookup_responses(batch, pending, mode), mode, grain)
     store.append(ordered_like(new_rows(outcomes, mode, grain), dataset_columns(mode, grain)))
-    batch.unpersist()
 
 
 def run_ingest_stream(

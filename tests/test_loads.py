@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from courtline.functions.payloads import ENVELOPE_SCHEMA
 from courtline.plans.ingest import dataset_schema, load_dataset
 from courtline.sources.store import BoxStore
-from courtline.streaming.ingest import all_requested_ids, ingested_table, run_ingest_stream
+from courtline.streaming.ingest import all_requested_ids, ingested_table, load_batch, run_ingest_stream
 
 SCOPE = ("00", "2025-26", "Regular Season")
 LOG_SCHEMA = "GAME_ID string, GAME_DATE string, SEASON_ID string, TEAM_ID long, league_id string, season string, season_type string, landed_at timestamp_ntz"
@@ -141,3 +141,18 @@ def test_stream_restart_picks_up_late_files(spark, scratch_dir):
     games = {r.gameId for r in ingested_table(spark, store).select("gameId").distinct().collect()}
     assert games == {"001", "002", "003"}
     assert ingested_table(spark, store).where(F.col("gameId") == "002").count() == 2
+
+
+def test_a_batch_of_responses_is_not_kept_in_memory(spark, tmp_path):
+    held = lambda: set(spark.sparkContext._jsc.getPersistentRDDs())
+    before, during = held(), []
+
+    class WatchedStore(BoxStore):
+        def stored_ids(self, spark, scope=None):
+            during.append(held())
+            return super().stored_ids(spark, scope)
+
+    store = WatchedStore(str(tmp_path / "store"))
+    load_batch(payloads(spark), all_requested_ids(game_log(spark, ["001", "002", "003"])), store, "trad", "player")
+    assert during == [before]
+    assert {r.gameId for r in store.read(spark).collect()} == {"001", "002"}
