@@ -34,6 +34,8 @@ SAMPLE_BYTES = 20_000
 #: Times that the worst passages are picked anew, and gradient steps between.
 ROUNDS = 12
 STEPS = 8
+#: Characters that are scored at once, unless a single text is longer; each takes some 40 bytes of memory.
+SCORED_CHARACTERS = 1 << 20
 _WORDS = re.compile(r"\w+")
 
 
@@ -185,6 +187,12 @@ def model_from_labels(docs: DataFrame, labels: DataFrame) -> Model:
     return learn([r.text for r in rows], [r.toxic for r in rows])
 
 
+def column_scores(model: Model, column: pa.Array) -> Iterator[np.ndarray]:
+    """Scores of a column of texts, in order, some texts at a time."""
+    for texts in text_slices(column, SCORED_CHARACTERS):
+        yield model.scores(texts)
+
+
 def with_toxicity(docs: DataFrame, model: Model, text: str = "text", into: str = "toxicity", keep: bool = True) -> DataFrame:
     """Add the chance (0 to 1) that the text is toxic, replacing a column of that name.
 
@@ -195,8 +203,8 @@ def with_toxicity(docs: DataFrame, model: Model, text: str = "text", into: str =
     shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.bias))
 
     def compute(column: pa.Array) -> Iterator[list[np.ndarray]]:
-        for texts in text_slices(column):
-            yield [Model(*shared.value).scores(texts)]
+        for scores in column_scores(Model(*shared.value), column):
+            yield [scores]
 
     return with_arrow_columns(docs, text, {into: T.DoubleType()}, compute, keep)
 

@@ -1,10 +1,13 @@
 """Toxicity scores: accuracy on texts that weren't learnt from, and misspellings. All insults are invented words."""
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from courtline.llm.toxicity import drop_toxic, held_out, learn, model_from_labels, with_toxicity
+from courtline.llm.toxicity import BUCKETS, Model, column_scores, drop_toxic, held_out, learn, model_from_labels, with_toxicity
 
 INSULTS = ["grobnik", "schmuzzler", "dorkwaffle", "stinkelbrod"]
 WORDS = [f"{a}{b}" for a in ("ta", "ri", "mo", "sel", "ku", "ven", "pla", "dor", "chi", "ba") for b in ("n", "ck", "st", "ra", "lo", "mi", "gu", "te")]
@@ -53,3 +56,14 @@ def test_toxic_documents_go_and_odd_rows_have_a_score(tables, make_docs, spark):
     assert [0 <= r.toxicity <= 1 for r in with_toxicity(odd, model_from_labels(docs, labels)).collect()] == [True] * 4
     assert drop_toxic(docs, labels.limit(0)).count() == len(rows)
     assert drop_toxic(make_docs([]), labels).count() == 0
+
+
+def test_scoring_takes_little_memory():
+    model = Model(np.random.default_rng(0).normal(size=BUCKETS), 0.1)
+    texts = [" ".join(random.Random(i).choices(WORDS, k=1000)) for i in range(2000)]
+    tracemalloc.start()
+    scores = np.concatenate(list(column_scores(model, pa.array(texts))))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    np.testing.assert_allclose(scores[::200], model.scores(texts[::200]))
